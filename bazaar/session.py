@@ -45,6 +45,7 @@ def build_session(master: str = "local[*]", app_name: str = "bazaar",
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in {**_SETTINGS, **(extra or {})}.items():

@@ -101,14 +101,20 @@ def table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, table)
 
 
-def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, source_dir: str, table: str,
+             missing_ok: bool = False) -> DataFrame:
     """Read one raw table with its declared all-string schema.
 
     Works for a flat ``<table>.parquet`` and for a Hive-style folder
     partitioned by ``ingestion_date``; in the second case the partition
-    column is read as a string, never as a date.
+    column is read as a string, never as a date.  With ``missing_ok``, a
+    table nothing was landed for yet reads as empty.
     """
     path = table_path(source_dir, table)
+    if missing_ok:
+        from bazaar.sources.files import exists
+        if not exists(spark, path):
+            return spark.createDataFrame([], raw_schema(table))
     reader = spark.read.schema(raw_schema(table))
     if not path.endswith(".parquet"):
         reader = reader.option("basePath", path)
