@@ -50,7 +50,9 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str],
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headered CSV export: quotes doubled, nulls as empty fields."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"')
-     .option("escape", '"').option("encoding", "UTF-8").csv(path))
+     .option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
