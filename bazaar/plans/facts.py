@@ -59,6 +59,22 @@ def build_order_fact(stg_orders: DataFrame, items_agg: DataFrame, payments_agg:
     )
 
 
+def order_measures(stg_orders: DataFrame, items_agg: DataFrame) -> DataFrame:
+    """Status, times, GMV, item count, lateness and delivery days per staged order."""
+    items = items_agg.select("order_id", "item_count", "total_order_value")
+    j = stg_orders.join(items, "order_id", "left")
+    return j.select(
+        "order_id", "order_status", "order_purchase_timestamp",
+        "order_delivered_customer_date", "order_estimated_delivery_date",
+        order_gmv("order_status", "total_order_value").alias("gmv"),
+        F.coalesce("item_count", F.lit(0).cast("bigint")).alias("item_count"),
+        late_delivery_flag("order_delivered_customer_date",
+                           "order_estimated_delivery_date").alias("is_late_delivery"),
+        whole_days_between("order_purchase_timestamp",
+                           "order_delivered_customer_date").alias("delivery_days"),
+    )
+
+
 def build_item_fact(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Items of known orders with the order's buyer, status and purchase time.
 

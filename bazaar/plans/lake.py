@@ -120,6 +120,47 @@ class Lake:
     def dim_dates(self) -> DataFrame:
         return facts.build_dim_dates(self.stg_orders)
 
+    @cached_property
+    def order_measures(self) -> DataFrame:
+        """The order fact's columns that need only orders and items.
+
+        Same rows and values as those columns of ``fct_orders`` (every join
+        of the fact is one-to-one), without the payment, review and customer
+        joins, so reports on GMV, status and lateness shuffle less.
+        """
+        return facts.order_measures(self.stg_orders, self.int_order_items_agg)
+
     @cached_property
     def mart_monthly_gmv(self) -> DataFrame:
-        return mart.monthly_report(self.fct_orders)
+        return mart.monthly_report(self.order_measures)
+
+    def fct_orders_for(self, order_ids: DataFrame) -> DataFrame:
+        """Order fact rows of the given orders only.
+
+        Raw children are semi-joined to the order ids before staging; every
+        staging key contains ``order_id`` (or, for customers, the orders'
+        ``customer_id``), so this equals filtering the full fact while
+        reading and shuffling only the rows of those orders.
+        """
+        ids = order_ids.select("order_id").distinct()
+        orders = staging.stage_orders(self.raw("raw_orders").join(ids, "order_id", "left_semi"))
+        items = staging.stage_order_items(self.raw("raw_order_items").join(ids, "order_id",
+                                                                           "left_semi"))
+        pays = staging.stage_order_payments(self.raw("raw_order_payments").join(
+            ids, "order_id", "left_semi"))
+        revs = staging.stage_order_reviews(self.raw("raw_order_reviews").join(
+            ids, "order_id", "left_semi"))
+        cust_ids = orders.select("customer_id").distinct()
+        custs = staging.stage_customers(self.raw("raw_customers").join(
+            cust_ids, "customer_id", "left_semi"))
+        return facts.build_order_fact(orders, intermediate.summarise_items(items),
+                                      intermediate.summarise_payments(pays),
+                                      intermediate.newest_reviews(revs), custs)
+
+    def fct_order_items_for(self, order_ids: DataFrame) -> DataFrame:
+        """Item fact rows of the given orders only (children filtered before staging)."""
+        ids = order_ids.select("order_id").distinct()
+        orders = staging.stage_orders(self.raw("raw_orders").join(ids, "order_id", "left_semi"))
+        items = staging.stage_order_items(self.raw("raw_order_items").join(ids, "order_id",
+                                                                           "left_semi"))
+        return facts.build_item_fact(items, orders)

@@ -163,21 +163,21 @@ def order_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 # monthly report --------------------------------------------------------------
 
 def monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mart.monthly_rollup(Lake(spark, source_dir).fct_orders)
+    return mart.monthly_rollup(Lake(spark, source_dir).order_measures)
 
 
 def monthly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = mart.with_rates(mart.monthly_rollup(Lake(spark, source_dir).fct_orders))
+    r = mart.with_rates(mart.monthly_rollup(Lake(spark, source_dir).order_measures))
     return r.select("year_month", "cancel_rate", "late_rate")
 
 
 def gmv_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = mart.with_running_total(mart.monthly_rollup(Lake(spark, source_dir).fct_orders))
+    r = mart.with_running_total(mart.monthly_rollup(Lake(spark, source_dir).order_measures))
     return r.select("year_month", "gmv", "gmv_cumulative")
 
 
 def gmv_mom_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    r = mart.with_growth(mart.monthly_rollup(Lake(spark, source_dir).fct_orders))
+    r = mart.with_growth(mart.monthly_rollup(Lake(spark, source_dir).order_measures))
     return r.select("year_month", "gmv_prev_month", "gmv_mom_growth")
 
 

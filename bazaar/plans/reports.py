@@ -255,7 +255,7 @@ def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = Lake(spark, source_dir).fct_orders
+    f = Lake(spark, source_dir).order_measures
     return f.groupBy("item_count").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.avg(F.col("gmv").cast("double")).alias("avg_gmv"))

@@ -140,3 +140,16 @@ def test_global_ntile_equals_window_ntile(spark):
     mine = ranked.select("k", ntile_of("rn", "n", 4).alias("t"))
     ref = df.select("k", F.ntile(4).over(Window.orderBy(*order)).alias("t"))
     assert mine.exceptAll(ref).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_prefiltered_delta_equals_filtered_fact(spark, data_dir, scale):
+    from bazaar.plans.incremental import lookback_bound, recent_orders
+    lake = Lake(spark, os.path.join(data_dir, scale))
+    target = Lake(spark, os.path.join(data_dir, scale), ingested_before="2018-06-01").fct_orders
+    chosen = recent_orders(lake.stg_orders, lookback_bound(target))
+    new = lake.fct_orders_for(chosen)
+    old = lake.fct_orders.join(chosen.select("order_id"), "order_id", "left_semi")
+    assert old.exceptAll(new).count() == 0 and new.exceptAll(old).count() == 0
+    measures = lake.order_measures
+    assert measures.exceptAll(lake.fct_orders.select(*measures.columns)).count() == 0
