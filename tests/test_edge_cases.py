@@ -8,8 +8,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.functions.columns import rounded_ratio, whole_days_between
 from bazaar.plans import facts, intermediate, mart, staging

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from bazaar.operators.partitioned import read_time_range, write_by_month
 from bazaar.operators.scd2 import replay_history, snapshot_run
 from bazaar.operators.upsert import DuplicateKeyError, upsert_by_month
-from bazaar.plans.customers import FIRST_RUN_DAY, replay_by_day, representatives
+from bazaar.plans.customers import FIRST_RUN_DAY, replay_by_day
 from bazaar.plans.lake import Lake
 from bazaar.plans.reports import global_row_number, ntile_of
-from bazaar.plans.staging import stage_customers
 from bazaar.sources.landing import backfill_range, land_day
 from bazaar.sources.raw import DAILY_TABLES, INGESTION_DATE, raw_schema, read_raw
 
