@@ -2,9 +2,10 @@
 
 A month folder per ``yyyy-MM`` (rows with a null timestamp go to Hive's
 default partition folder) lets a reader bounded in time open only the months
-that can hold matching rows.  Writes range-partition by (month, key) before
-writing, so a large month is spread over several tasks and files instead of
-landing in one task, and a task writes into few month folders.
+that can hold matching rows.  Writes carry a ``rebalance`` hint on the month
+column: rows of a month go to the same tasks, so each folder gets few files,
+and adaptive execution splits a large month over several tasks and merges
+small ones, from runtime sizes and without a sampling pass over the input.
 """
 
 from __future__ import annotations
@@ -31,14 +32,23 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, keys: Sequence[str],
     With ``mode='overwrite'`` and dynamic partition overwrite, only the months
     present in ``df`` are replaced; the others keep their files.
     """
-    data = with_month(df, ts_col, month_col)
-    cols = [F.col(month_col)] + [F.col(k) for k in keys]
-    data = (data.repartitionByRange(partitions, *cols) if partitions
-            else data.repartitionByRange(*cols))
+    data = balanced_by(with_month(df, ts_col, month_col), month_col, partitions)
     (data.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(month_col).parquet(path))
 
 
+def balanced_by(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
+    """Group rows by ``column`` for a partitioned write, in right-sized tasks.
+
+    The rebalance hint asks adaptive execution to split skewed partition
+    values over several tasks and to coalesce small ones; an explicit
+    ``partitions`` count fixes the number of tasks instead.
+    """
+    if partitions:
+        return df.repartition(partitions, F.col(column))
+    return df.hint("rebalance", column)
+
+
 def month_schema(schema: T.StructType, month_col: str = MONTH_COL) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(month_col, T.StringType(), True)])
 

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from bazaar.functions.columns import ORDER_STATUSES, PAYMENT_TYPES
 from bazaar.operators import quality as q
 from bazaar.operators.quality import RESULT_SCHEMA, Check, run_checks
+from bazaar.operators.partitioned import MONTH_COL, read_by_month, write_by_month
 from bazaar.operators.scd2 import current_versions, snapshot_run
+from bazaar.plans import facts, intermediate, mart
 from bazaar.plans.customers import representatives
 from bazaar.plans.lake import Lake
 from bazaar.session import run_folder
+from bazaar.sources import files
 
 REVIEW_SCORES = [1, 2, 3, 4, 5]
 
@@ -98,24 +101,29 @@ def mart_checks(report: DataFrame) -> list[Check]:
     return _key_checks("mart_monthly_gmv", report, "year_month")
 
 
-def suite(lake, dim_customers: DataFrame) -> dict[str, list[Check]]:
-    """All 37 checks, grouped by the table they guard."""
+def suite(get) -> dict:
+    """The 37 checks by guarded table: ``name -> () -> [Check]``.
+
+    ``get(name)`` supplies a table; it is only called when a table's checks
+    are built, so checks of one layer never force later layers to be built.
+    """
     return {
-        "stg_orders": stg_orders_checks(lake.stg_orders, lake.stg_customers),
-        "stg_order_items": stg_items_checks(lake.stg_order_items, lake.stg_orders),
-        "stg_order_payments": stg_payments_checks(lake.stg_order_payments),
-        "stg_order_reviews": stg_reviews_checks(lake.stg_order_reviews),
-        "stg_customers": stg_customers_checks(lake.stg_customers),
-        "stg_products": _key_checks("stg_products", lake.stg_products, "product_id"),
-        "stg_sellers": _key_checks("stg_sellers", lake.stg_sellers, "seller_id"),
-        "fct_orders": fact_checks(lake.fct_orders),
-        "fct_order_items": item_fact_checks(lake.fct_order_items, lake.dim_products,
-                                            lake.dim_sellers),
-        "dim_customers": _key_checks("dim_customers", dim_customers, "customer_unique_id"),
-        "dim_products": _key_checks("dim_products", lake.dim_products, "product_id"),
-        "dim_sellers": _key_checks("dim_sellers", lake.dim_sellers, "seller_id"),
-        "dim_dates": _key_checks("dim_dates", lake.dim_dates, "date_day"),
-        "mart_monthly_gmv": mart_checks(lake.mart_monthly_gmv),
+        "stg_orders": lambda: stg_orders_checks(get("stg_orders"), get("stg_customers")),
+        "stg_order_items": lambda: stg_items_checks(get("stg_order_items"), get("stg_orders")),
+        "stg_order_payments": lambda: stg_payments_checks(get("stg_order_payments")),
+        "stg_order_reviews": lambda: stg_reviews_checks(get("stg_order_reviews")),
+        "stg_customers": lambda: stg_customers_checks(get("stg_customers")),
+        "stg_products": lambda: _key_checks("stg_products", get("stg_products"), "product_id"),
+        "stg_sellers": lambda: _key_checks("stg_sellers", get("stg_sellers"), "seller_id"),
+        "fct_orders": lambda: fact_checks(get("fct_orders")),
+        "fct_order_items": lambda: item_fact_checks(get("fct_order_items"), get("dim_products"),
+                                                    get("dim_sellers")),
+        "dim_customers": lambda: _key_checks("dim_customers", get("dim_customers"),
+                                             "customer_unique_id"),
+        "dim_products": lambda: _key_checks("dim_products", get("dim_products"), "product_id"),
+        "dim_sellers": lambda: _key_checks("dim_sellers", get("dim_sellers"), "seller_id"),
+        "dim_dates": lambda: _key_checks("dim_dates", get("dim_dates"), "date_day"),
+        "mart_monthly_gmv": lambda: mart_checks(get("mart_monthly_gmv")),
     }
 
 
@@ -147,36 +155,90 @@ def blocked_tables(failed: set[str]) -> set[str]:
     return blocked
 
 
-def gated_build(spark: SparkSession, lake, dim_customers: DataFrame, out_dir: str,
-                tables: dict[str, DataFrame] | None = None) -> tuple[DataFrame, dict[str, str]]:
-    """Test every table, then write those whose own and upstream checks all pass.
+# Build order: a layer is built from the stored tables of the layers before it.
+LAYERS = [
+    ["stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews",
+     "stg_customers", "stg_products", "stg_sellers"],
+    ["dim_customers", "dim_products", "dim_sellers", "dim_dates", "fct_orders",
+     "fct_order_items"],
+    ["mart_monthly_gmv"],
+]
+# Tables stored by purchase month, with their keys.
+BY_MONTH = {"fct_orders": ["order_id"], "fct_order_items": ["order_id", "order_item_id"]}
 
-    Returns the 37 check results and the paths of the tables written.  The
-    checks' counts (one small row each) are the only thing brought to the
-    driver, to decide which tables to write.
-    """
-    checks = suite(lake, dim_customers)
-    results = run_checks([c for cs in checks.values() for c in cs]).collect()
-    failed = {r["table_name"] for r in results if r["status"] == "fail"}
-    blocked = blocked_tables(failed)
-    built = tables or {
-        "stg_orders": lake.stg_orders, "stg_order_items": lake.stg_order_items,
-        "stg_order_payments": lake.stg_order_payments,
-        "stg_order_reviews": lake.stg_order_reviews, "stg_customers": lake.stg_customers,
-        "stg_products": lake.stg_products, "stg_sellers": lake.stg_sellers,
-        "dim_customers": dim_customers, "dim_products": lake.dim_products,
-        "dim_sellers": lake.dim_sellers, "dim_dates": lake.dim_dates,
-        "fct_orders": lake.fct_orders, "fct_order_items": lake.fct_order_items,
-        "mart_monthly_gmv": lake.mart_monthly_gmv,
+
+def model_builders(lake, as_of) -> dict:
+    """How each guarded table is built from ``get(name)`` of its inputs."""
+    return {
+        **{n: (lambda get, n=n: getattr(lake, n)) for n in LAYERS[0]},
+        "dim_customers": lambda get: current_versions(
+            snapshot_run(None, representatives(get("stg_customers")), as_of)),
+        "dim_products": lambda get: facts.build_dim_products(get("stg_products")),
+        "dim_sellers": lambda get: facts.build_dim_sellers(get("stg_sellers")),
+        "dim_dates": lambda get: facts.build_dim_dates(get("stg_orders")),
+        "fct_orders": lambda get: facts.build_order_fact(
+            get("stg_orders"), intermediate.summarise_items(get("stg_order_items")),
+            intermediate.summarise_payments(get("stg_order_payments")),
+            intermediate.newest_reviews(get("stg_order_reviews")), get("stg_customers")),
+        "fct_order_items": lambda get: facts.build_item_fact(get("stg_order_items"),
+                                                             get("stg_orders")),
+        "mart_monthly_gmv": lambda get: mart.monthly_report(get("fct_orders")),
     }
-    written = {}
-    for name, df in built.items():
-        if name in blocked:
-            continue
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
-    return spark.createDataFrame(results, RESULT_SCHEMA), written
+
+
+def gated_build(spark: SparkSession, lake, out_dir: str, as_of) -> tuple[list, dict[str, str]]:
+    """Build, test and publish the guarded tables layer by layer.
+
+    Each table whose inputs all passed is computed once, written under
+    ``<out_dir>/_staged`` and tested on the stored rows; the next layer is
+    built from those stored tables.  A table is published to
+    ``<out_dir>/<name>`` only when it and everything upstream passed.  A
+    table downstream of a failure is never written, but its checks are still
+    counted over its lazily computed rows, so every check reports.
+    Returns the check result rows (one small row per check) and the
+    published paths.
+    """
+    builders = model_builders(lake, as_of)
+    tables: dict[str, DataFrame] = {}
+
+    def get(name: str) -> DataFrame:
+        if name not in tables:
+            tables[name] = builders[name](get)
+        return tables[name]
+
+    checks = suite(get)
+    results, failed, published = [], set(), {}
+    staged_dir = os.path.join(out_dir, "_staged")
+    for layer in LAYERS:
+        blocked = blocked_tables(failed)
+        written = []
+        for name in layer:
+            df = get(name)
+            if name in blocked:
+                continue
+            path = os.path.join(staged_dir, name)
+            if name in BY_MONTH:
+                write_by_month(df, path, "order_purchase_timestamp", BY_MONTH[name])
+            else:
+                df.write.mode("overwrite").parquet(path)
+            tables[name] = _stored(spark, name, path, df.schema)
+            written.append(name)
+        layer_rows = run_checks([c for n in layer for c in checks[n]()]).collect()
+        results.extend(layer_rows)
+        failed |= {r["table_name"] for r in layer_rows if r["status"] == "fail"}
+        for name in written:
+            if name not in blocked_tables(failed):
+                final = os.path.join(out_dir, name)
+                files.rename(spark, os.path.join(staged_dir, name), final)
+                tables[name] = _stored(spark, name, final, tables[name].schema)
+                published[name] = final
+    return results, published
+
+
+def _stored(spark: SparkSession, name: str, path: str, schema) -> DataFrame:
+    if name in BY_MONTH:
+        return read_by_month(spark, path, schema).drop(MONTH_COL)
+    return spark.read.schema(schema).parquet(path)
 
 
 # jobs --------------------------------------------------------------------------
@@ -185,10 +247,9 @@ def dq_suite_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run all 37 data tests and write only the tables they let through."""
     lake = Lake(spark, source_dir)
     as_of = lake.stg_orders.agg(F.max("order_purchase_timestamp")).first()[0]
-    history = snapshot_run(None, representatives(lake.stg_customers), as_of)
-    results, _ = gated_build(spark, lake, current_versions(history),
-                             os.path.join(run_folder(spark, "dq_suite_gate"), "curated"))
-    return results
+    rows, _ = gated_build(spark, lake, os.path.join(run_folder(spark, "dq_suite_gate"), "curated"),
+                          as_of)
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
 def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,3 +102,15 @@ def test_quantiles_within_rank_tolerance(spark, data_dir):
             target = math.ceil(round(p * n, 9))
             ranks = [i + 1 for i, v in enumerate(days) if v == value]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_gate_publishes_only_passing_lineages(spark, data_dir, tmp_path):
+    lake = Lake(spark, os.path.join(data_dir, "sf0.01"))
+    rows, published = quality.gated_build(spark, lake, str(tmp_path), "2018-11-01 00:00:00")
+    assert len(rows) == 37
+    failed = {r["table_name"] for r in rows if r["status"] == "fail"}
+    blocked = quality.blocked_tables(failed)
+    assert set(published) == {n for layer in quality.LAYERS for n in layer} - blocked
+    assert "stg_orders" in failed and "fct_orders" not in published
+    assert "dim_products" in published and "stg_products" in published
+    assert not (tmp_path / "fct_orders").exists() and (tmp_path / "dim_products").exists()
