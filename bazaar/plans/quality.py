@@ -27,14 +27,14 @@ from bazaar.sources import files
 REVIEW_SCORES = [1, 2, 3, 4, 5]
 
 
-def _key_checks(table: str, df: DataFrame, column: str) -> list[Check]:
+def key_checks(table: str, df: DataFrame, column: str) -> list[Check]:
     return [Check(table, f"unique_{column}", lambda: q.unique(df, column)),
             Check(table, f"not_null_{column}", lambda: q.not_null(df, column))]
 
 
 def stg_orders_checks(orders: DataFrame, customers: DataFrame) -> list[Check]:
     t = "stg_orders"
-    return _key_checks(t, orders, "order_id") + [
+    return key_checks(t, orders, "order_id") + [
         Check(t, "not_null_customer_id", lambda: q.not_null(orders, "customer_id")),
         Check(t, "relationships_customer_id",
               lambda: q.relationships(orders, "customer_id", customers, "customer_id")),
@@ -71,14 +71,14 @@ def stg_reviews_checks(reviews: DataFrame) -> list[Check]:
 
 def stg_customers_checks(customers: DataFrame) -> list[Check]:
     t = "stg_customers"
-    return _key_checks(t, customers, "customer_id") + [
+    return key_checks(t, customers, "customer_id") + [
         Check(t, "not_null_customer_unique_id",
               lambda: q.not_null(customers, "customer_unique_id"))]
 
 
 def fact_checks(fct: DataFrame) -> list[Check]:
     t = "fct_orders"
-    return _key_checks(t, fct, "order_id") + [
+    return key_checks(t, fct, "order_id") + [
         Check(t, "not_null_customer_unique_id", lambda: q.not_null(fct, "customer_unique_id")),
         Check(t, "accepted_range_gmv", lambda: q.accepted_range(fct, "gmv", 0)),
         Check(t, "not_null_order_status", lambda: q.not_null(fct, "order_status")),
@@ -98,7 +98,7 @@ def item_fact_checks(fct: DataFrame, products: DataFrame, sellers: DataFrame) ->
 
 
 def mart_checks(report: DataFrame) -> list[Check]:
-    return _key_checks("mart_monthly_gmv", report, "year_month")
+    return key_checks("mart_monthly_gmv", report, "year_month")
 
 
 def suite(get) -> dict:
@@ -113,16 +113,16 @@ def suite(get) -> dict:
         "stg_order_payments": lambda: stg_payments_checks(get("stg_order_payments")),
         "stg_order_reviews": lambda: stg_reviews_checks(get("stg_order_reviews")),
         "stg_customers": lambda: stg_customers_checks(get("stg_customers")),
-        "stg_products": lambda: _key_checks("stg_products", get("stg_products"), "product_id"),
-        "stg_sellers": lambda: _key_checks("stg_sellers", get("stg_sellers"), "seller_id"),
+        "stg_products": lambda: key_checks("stg_products", get("stg_products"), "product_id"),
+        "stg_sellers": lambda: key_checks("stg_sellers", get("stg_sellers"), "seller_id"),
         "fct_orders": lambda: fact_checks(get("fct_orders")),
         "fct_order_items": lambda: item_fact_checks(get("fct_order_items"), get("dim_products"),
                                                     get("dim_sellers")),
-        "dim_customers": lambda: _key_checks("dim_customers", get("dim_customers"),
+        "dim_customers": lambda: key_checks("dim_customers", get("dim_customers"),
                                              "customer_unique_id"),
-        "dim_products": lambda: _key_checks("dim_products", get("dim_products"), "product_id"),
-        "dim_sellers": lambda: _key_checks("dim_sellers", get("dim_sellers"), "seller_id"),
-        "dim_dates": lambda: _key_checks("dim_dates", get("dim_dates"), "date_day"),
+        "dim_products": lambda: key_checks("dim_products", get("dim_products"), "product_id"),
+        "dim_sellers": lambda: key_checks("dim_sellers", get("dim_sellers"), "seller_id"),
+        "dim_dates": lambda: key_checks("dim_dates", get("dim_dates"), "date_day"),
         "mart_monthly_gmv": lambda: mart_checks(get("mart_monthly_gmv")),
     }
 

@@ -127,8 +127,8 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
                + quality.stg_payments_checks(lake.stg_order_payments)
                + quality.stg_reviews_checks(lake.stg_order_reviews)
                + quality.stg_customers_checks(lake.stg_customers)
-               + quality._key_checks("stg_products", lake.stg_products, "product_id")
-               + quality._key_checks("stg_sellers", lake.stg_sellers, "seller_id"))
+               + quality.key_checks("stg_products", lake.stg_products, "product_id")
+               + quality.key_checks("stg_sellers", lake.stg_sellers, "seller_id"))
     blocked = quality.blocked_tables(_failed_tables(staging))
     next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
 
@@ -144,7 +144,7 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
                                                        f"{next_day} 00:00:00"),
                                    wh.table("scd_customers"))
         dim = current_versions(history)
-        if _failed_tables(quality._key_checks("dim_customers", dim, "customer_unique_id")):
+        if _failed_tables(quality.key_checks("dim_customers", dim, "customer_unique_id")):
             held.append("dim_customers")
         else:
             _replace(spark, wh, dim, "dim_customers", day)
@@ -153,7 +153,7 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
                       ("dim_dates", "date_day")):
         if ok(name):
             df = getattr(lake, name)
-            if _failed_tables(quality._key_checks(name, df, key)):
+            if _failed_tables(quality.key_checks(name, df, key)):
                 held.append(name)
                 blocked.add(name)
             else:

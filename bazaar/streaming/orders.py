@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions.columns import strict_timestamp, year_month
 from bazaar.operators.dedup import current_rows
-from bazaar.operators.partitioned import MONTH_COL
+from bazaar.operators.partitioned import MONTH_COL, read_by_month
 from bazaar.operators.upsert import key_bucket, merge_partitions, reject_duplicate_keys
 from bazaar.plans import facts, intermediate, staging
 from bazaar.sources.raw import INGESTION_DATE, raw_schema
@@ -82,7 +82,10 @@ def merge_current_orders(spark: SparkSession, batch: DataFrame, state_path: str,
 
 
 def read_current_orders(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.schema(raw_schema("raw_orders")).parquet(state_path)
+    """The current raw row of every order seen so far (bucket folders dropped)."""
+    schema = T.StructType(list(raw_schema("raw_orders").fields)
+                          + [T.StructField(BUCKET_COL, T.StringType())])
+    return spark.read.schema(schema).parquet(state_path).drop(BUCKET_COL)
 
 
 def monthly_counts(current: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def stream_order_fact(spark: SparkSession, arriving: str, children: dict, state_
                          F.date_format("order_purchase_timestamp", "yyyy-MM"), wd)
 
     _run(order_stream(spark, arriving).writeStream.foreachBatch(batch_fn), checkpoint)
-    return spark.read.schema(fact_schema).parquet(fact_path)
+    return read_by_month(spark, fact_path, fact_schema).drop(MONTH_COL)
 
 
 # freshness ---------------------------------------------------------------------------
