@@ -50,4 +50,5 @@ def run_sql(spark: SparkSession, source_dir: str, sql: str) -> DataFrame:
 
 
 def adhoc_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live GMV and orders by buyer state and purchase year, through ad-hoc SQL."""
     return run_sql(spark, source_dir, DEFAULT_SQL)

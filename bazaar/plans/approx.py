@@ -21,6 +21,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and approximate distinct persons buying, per purchase month."""
     lake = Lake(spark, source_dir)
     j = lake.stg_orders.join(lake.stg_customers.select("customer_id", "customer_unique_id"),
                              "customer_id")
@@ -32,6 +33,7 @@ def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> Data
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per buyer state."""
     f = Lake(spark, source_dir).fct_orders.where(F.col("delivery_days").isNotNull())
     q = F.percentile_approx("delivery_days", [0.5, 0.9], QUANTILE_ACCURACY)
     agg = f.groupBy("customer_state").agg(F.count(F.lit(1)).alias("delivered_orders"),
@@ -54,11 +56,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
 
 
 def approx_seller_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers holding at least 1% of all order-item rows, with their row counts."""
     items = Lake(spark, source_dir).raw("raw_order_items").select("seller_id")
     return heavy_hitters(items, "seller_id", 0.01)
 
 
 def approx_distinct_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items and approximate distinct products sold, per English category."""
     lake = Lake(spark, source_dir)
     items = lake.stg_order_items.join(
         lake.dim_products.select("product_id", "product_category"), "product_id", "left")

@@ -26,6 +26,7 @@ def day_orders(raw_orders: DataFrame, run_date: str) -> DataFrame:
 
 def orders_day_filter(spark: SparkSession, source_dir: str,
                       run_date: str = "2017-11-24") -> DataFrame:
+    """Raw order rows whose purchase text falls on ``run_date``."""
     return day_orders(Lake(spark, source_dir).raw("raw_orders"), run_date)
 
 
@@ -229,4 +230,5 @@ def freshness(raw_orders: DataFrame, as_of, warn_hours: int = 36,
 
 def source_freshness(spark: SparkSession, source_dir: str,
                      as_of: str = "2018-10-19 12:00:00") -> DataFrame:
+    """Age of the newest purchase at ``as_of``, with pass / warn / error."""
     return freshness(Lake(spark, source_dir).raw("raw_orders"), as_of)

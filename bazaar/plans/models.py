@@ -27,30 +27,37 @@ from bazaar.operators.quality import run_checks
 # staging ---------------------------------------------------------------------
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders: one current row per order, life-cycle times typed."""
     return Lake(spark, source_dir).stg_orders
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged items: typed line number, price, freight and shipping limit."""
     return Lake(spark, source_dir).stg_order_items
 
 
 def stg_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged payments: typed sequence, installments and value."""
     return Lake(spark, source_dir).stg_order_payments
 
 
 def stg_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged reviews: typed score and times, empty comments as null."""
     return Lake(spark, source_dir).stg_order_reviews
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged buyers: one current row per customer_id."""
     return Lake(spark, source_dir).stg_customers
 
 
 def stg_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged sellers: one current row per seller_id."""
     return Lake(spark, source_dir).stg_sellers
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged products: integer measures and the English category."""
     return Lake(spark, source_dir).stg_products
 
 
@@ -65,14 +72,17 @@ def category_translation_lookup(spark: SparkSession, source_dir: str) -> DataFra
 # intermediate ----------------------------------------------------------------
 
 def int_order_items_agg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: lines, distinct products and sellers, price, freight, total."""
     return Lake(spark, source_dir).int_order_items_agg
 
 
 def int_order_payments_agg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: total paid, most installments, payments and main payment type."""
     return Lake(spark, source_dir).int_order_payments_agg
 
 
 def int_order_reviews_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest review of each order."""
     return Lake(spark, source_dir).int_order_reviews_dedup
 
 
@@ -91,12 +101,14 @@ def order_gmv_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_delivery_flag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late, on time or undelivered, per staged order."""
     o = Lake(spark, source_dir).stg_orders
     return o.select("order_id", late_delivery_flag(
         "order_delivered_customer_date", "order_estimated_delivery_date").alias("is_late_delivery"))
 
 
 def delivery_days_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole 24-hour periods from purchase to delivery, per staged order."""
     o = Lake(spark, source_dir).stg_orders
     return o.select("order_id", whole_days_between(
         "order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"))
@@ -144,18 +156,22 @@ def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension with English category, weight and dimensions."""
     return Lake(spark, source_dir).dim_products
 
 
 def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension: id, zip prefix, city and state."""
     return Lake(spark, source_dir).dim_sellers
 
 
 def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar of every day from the first to the last purchase date."""
     return Lake(spark, source_dir).dim_dates
 
 
 def order_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates of the first and last purchase."""
     from bazaar.plans.facts import order_date_bounds as bounds
     return bounds(Lake(spark, source_dir).stg_orders)
 
@@ -163,20 +179,24 @@ def order_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 # monthly report --------------------------------------------------------------
 
 def monthly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase month: GMV, orders, canceled and late orders."""
     return mart.monthly_rollup(Lake(spark, source_dir).order_measures)
 
 
 def monthly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancellation and late-delivery rates over all of each month's orders."""
     r = mart.with_rates(mart.monthly_rollup(Lake(spark, source_dir).order_measures))
     return r.select("year_month", "cancel_rate", "late_rate")
 
 
 def gmv_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative GMV month by month."""
     r = mart.with_running_total(mart.monthly_rollup(Lake(spark, source_dir).order_measures))
     return r.select("year_month", "gmv", "gmv_cumulative")
 
 
 def gmv_mom_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Previous listed month's GMV and the growth against it."""
     r = mart.with_growth(mart.monthly_rollup(Lake(spark, source_dir).order_measures))
     return r.select("year_month", "gmv_prev_month", "gmv_mom_growth")
 

@@ -9,6 +9,7 @@ load never reaches the report.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,7 +187,8 @@ def model_builders(lake, as_of) -> dict:
     }
 
 
-def gated_build(spark: SparkSession, lake, out_dir: str, as_of) -> tuple[list, dict[str, str]]:
+def gated_build(spark: SparkSession, lake, out_dir: str, as_of,
+                block_on_failure: bool = True) -> tuple[list, dict[str, str]]:
     """Build, test and publish the guarded tables layer by layer.
 
     Each table whose inputs all passed is computed once, written under
@@ -195,8 +197,10 @@ def gated_build(spark: SparkSession, lake, out_dir: str, as_of) -> tuple[list, d
     ``<out_dir>/<name>`` only when it and everything upstream passed.  A
     table downstream of a failure is never written, but its checks are still
     counted over its lazily computed rows, so every check reports.
-    Returns the check result rows (one small row per check) and the
-    published paths.
+    The tables of a layer are independent, so their writes run as
+    concurrent Spark jobs.  With ``block_on_failure=False`` failing checks
+    are reported but block nothing.  Returns the check result rows (one
+    small row per check) and the published paths.
     """
     builders = model_builders(lake, as_of)
     tables: dict[str, DataFrame] = {}
@@ -210,24 +214,27 @@ def gated_build(spark: SparkSession, lake, out_dir: str, as_of) -> tuple[list, d
     results, failed, published = [], set(), {}
     staged_dir = os.path.join(out_dir, "_staged")
     for layer in LAYERS:
-        blocked = blocked_tables(failed)
-        written = []
-        for name in layer:
-            df = get(name)
-            if name in blocked:
-                continue
+        blocked = blocked_tables(failed) if block_on_failure else set()
+        todo = [(n, get(n)) for n in layer if n not in blocked]
+
+        def store(item):
+            name, df = item
             path = os.path.join(staged_dir, name)
             if name in BY_MONTH:
                 write_by_month(df, path, "order_purchase_timestamp", BY_MONTH[name])
             else:
                 df.write.mode("overwrite").parquet(path)
-            tables[name] = _stored(spark, name, path, df.schema)
-            written.append(name)
+            return name, _stored(spark, name, path, df.schema)
+
+        with ThreadPoolExecutor(max_workers=min(4, max(1, len(todo)))) as pool:
+            for name, stored in pool.map(store, todo):
+                tables[name] = stored
+        written = [n for n, _ in todo]
         layer_rows = run_checks([c for n in layer for c in checks[n]()]).collect()
         results.extend(layer_rows)
         failed |= {r["table_name"] for r in layer_rows if r["status"] == "fail"}
         for name in written:
-            if name not in blocked_tables(failed):
+            if not block_on_failure or name not in blocked_tables(failed):
                 final = os.path.join(out_dir, name)
                 files.rename(spark, os.path.join(staged_dir, name), final)
                 tables[name] = _stored(spark, name, final, tables[name].schema)

@@ -31,10 +31,12 @@ def seller_monthly(fct_order_items: DataFrame) -> DataFrame:
 
 
 def seller_monthly_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live items, orders and GMV per seller and month."""
     return seller_monthly(Lake(spark, source_dir).fct_order_items)
 
 
 def category_monthly_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live items, orders and GMV per English category and month."""
     lake = Lake(spark, source_dir)
     items = live_items(lake.fct_order_items).join(
         lake.dim_products.select("product_id", "product_category"), "product_id", "left")
@@ -63,10 +65,12 @@ def top_sellers(fct_order_items: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_sellers_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the highest live GMV, ranked."""
     return top_sellers(Lake(spark, source_dir).fct_order_items)
 
 
 def state_monthly_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and GMV per buyer state and month."""
     f = Lake(spark, source_dir).fct_orders
     return f.groupBy("customer_state",
                      year_month("order_purchase_timestamp").alias("year_month")).agg(
@@ -90,6 +94,7 @@ def payment_type_monthly_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_score_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average review score of late, on-time and undelivered orders."""
     f = Lake(spark, source_dir).fct_orders.where(F.col("review_score").isNotNull())
     return f.groupBy("is_late_delivery").agg(
         F.count(F.lit(1)).alias("reviewed_orders"),
@@ -117,6 +122,7 @@ def repeat_buyer_rate_monthly(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def delivery_days_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery-time statistics and late orders per buyer state."""
     f = Lake(spark, source_dir).fct_orders.where(F.col("delivery_days").isNotNull())
     return f.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
@@ -127,12 +133,14 @@ def delivery_days_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_status_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per purchase month and status."""
     o = Lake(spark, source_dir).stg_orders
     return o.groupBy(year_month("order_purchase_timestamp").alias("year_month"),
                      "order_status").agg(F.count(F.lit(1)).alias("order_count"))
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per person: orders, first and last purchase, GMV and states."""
     f = Lake(spark, source_dir).fct_orders.where(F.col("customer_unique_id").isNotNull())
     return f.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -214,6 +222,7 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seller_customer_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items, orders and value between seller and buyer states."""
     lake = Lake(spark, source_dir)
     items = (lake.fct_order_items
              .join(lake.dim_sellers.select("seller_id", "seller_state"), "seller_id", "left")
@@ -242,6 +251,7 @@ def late_rate_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight relative to price per English category."""
     lake = Lake(spark, source_dir)
     items = lake.stg_order_items.join(
         lake.dim_products.select("product_id", "product_category"), "product_id", "left")
@@ -255,6 +265,7 @@ def freight_ratio_by_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and average GMV per number of items in the order."""
     f = Lake(spark, source_dir).order_measures
     return f.groupBy("item_count").agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -262,6 +273,7 @@ def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_answer_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from review creation to answer, per score."""
     r = Lake(spark, source_dir).stg_order_reviews.where(
         F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull())
     lag = F.timestamp_diff("SECOND", F.col("review_creation_date"),
@@ -273,6 +285,7 @@ def review_answer_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and value per payment type and installment count."""
     p = Lake(spark, source_dir).stg_order_payments
     return p.groupBy("payment_type", "payment_installments").agg(
         F.count(F.lit(1)).alias("payment_count"),

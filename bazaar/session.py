@@ -20,8 +20,6 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Partitioned writes replace only the partitions they write.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
