@@ -259,37 +259,58 @@ def dq_suite_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows whose person is missing, with the order's buyer id."""
+def table_of(lake: Lake, name: str) -> DataFrame:
+    """A raw table (``raw_*``) or a model of the lake, by name."""
+    return lake.raw(name) if name.startswith("raw_") else getattr(lake, name)
+
+
+def dq_not_null(spark: SparkSession, source_dir: str, table: str = "fct_orders",
+                column: str = "customer_unique_id") -> DataFrame:
+    """Rows whose required column is null; by default orders without a person.
+
+    For the default check the order's buyer id from the staged orders is
+    attached; for another table the failing rows are returned whole.
+    """
     lake = Lake(spark, source_dir)
-    bad = q.not_null(lake.fct_orders, "customer_unique_id").select("order_id")
-    return bad.join(lake.stg_orders.select("order_id", "customer_id"), "order_id", "left")
+    bad = q.not_null(table_of(lake, table), column)
+    if (table, column) != ("fct_orders", "customer_unique_id"):
+        return bad
+    return bad.select("order_id").join(lake.stg_orders.select("order_id", "customer_id"),
+                                       "order_id", "left")
 
 
-def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Buyer ids occurring more than once in the raw customers."""
-    return q.unique(Lake(spark, source_dir).raw("raw_customers"), "customer_id")
+def dq_unique(spark: SparkSession, source_dir: str, table: str = "raw_customers",
+              column: str = "customer_id") -> DataFrame:
+    """Non-null values occurring more than once; by default buyer ids in the raw customers."""
+    return q.unique(table_of(Lake(spark, source_dir), table), column)
 
 
-def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged items whose order is missing from the staged orders."""
+def dq_relationships(spark: SparkSession, source_dir: str, child: str = "stg_order_items",
+                     column: str = "order_id", parent: str = "stg_orders",
+                     parent_column: str = "order_id",
+                     show: tuple[str, ...] = ("order_id", "order_item_id")) -> DataFrame:
+    """Child rows whose key has no parent; by default staged items without an order."""
     lake = Lake(spark, source_dir)
-    bad = q.relationships(lake.stg_order_items, "order_id", lake.stg_orders, "order_id")
-    return bad.select("order_id", "order_item_id")
+    bad = q.relationships(table_of(lake, child), column, table_of(lake, parent), parent_column)
+    return bad.select(*show)
 
 
-def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order statuses outside the life-cycle list, with their row counts."""
-    return q.accepted_values(Lake(spark, source_dir).stg_orders, "order_status", ORDER_STATUSES)
+def dq_accepted_values(spark: SparkSession, source_dir: str, table: str = "stg_orders",
+                       column: str = "order_status",
+                       values: tuple = tuple(ORDER_STATUSES)) -> DataFrame:
+    """Values outside an accepted list with their row counts; by default order statuses."""
+    return q.accepted_values(table_of(Lake(spark, source_dir), table), column, list(values))
 
 
-def dq_accepted_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Staged items priced below zero."""
-    bad = q.accepted_range(Lake(spark, source_dir).stg_order_items, "price", 0)
-    return bad.select("order_id", "order_item_id", "price")
+def dq_accepted_range(spark: SparkSession, source_dir: str, table: str = "stg_order_items",
+                      column: str = "price", minimum=0,
+                      show: tuple[str, ...] = ("order_id", "order_item_id", "price")) -> DataFrame:
+    """Rows below an inclusive minimum; by default staged items priced below zero."""
+    bad = q.accepted_range(table_of(Lake(spark, source_dir), table), column, minimum)
+    return bad.select(*show)
 
 
-def dq_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repeated (order_id, order_item_id) pairs in the raw items."""
-    return q.unique_combination(Lake(spark, source_dir).raw("raw_order_items"),
-                                ["order_id", "order_item_id"])
+def dq_unique_combination(spark: SparkSession, source_dir: str, table: str = "raw_order_items",
+                          columns: tuple[str, ...] = ("order_id", "order_item_id")) -> DataFrame:
+    """Repeated key combinations with their row counts; by default raw item keys."""
+    return q.unique_combination(table_of(Lake(spark, source_dir), table), list(columns))

@@ -36,7 +36,7 @@ from bazaar.plans.lake import Lake
 from bazaar.plans.mart import monthly_report
 from bazaar.session import configure, run_folder
 from bazaar.sources import files
-from bazaar.sources.landing import register_raw_tables, sync_partitions, write_partitions
+from bazaar.sources.landing import add_partitions, register_raw_tables, write_partitions
 from bazaar.sources.raw import INGESTION_DATE, RAW_TABLES, read_raw
 
 
@@ -75,16 +75,22 @@ class Warehouse:
 
 
 def land_arrivals(spark: SparkSession, wh: Warehouse, day: str) -> int:
-    """Land the source rows that arrived on ``day``; returns rows landed."""
-    total = 0
+    """Land the source rows that arrived on ``day`` and register them; returns rows landed.
+
+    Only the day's new partitions are added to the catalog, so the sync
+    costs the same on the thousandth day as on the first.
+    """
+    total, landed = 0, []
     for t in RAW_TABLES:
         df = read_raw(spark, wh.source_dir, t).where(F.col(INGESTION_DATE) == day)
         n = df.count()
         if n:
             write_partitions(df, os.path.join(wh.raw, t))
+            landed.append(t)
         total += n
-    tables = register_raw_tables(spark, wh.raw, wh.database)
-    sync_partitions(spark, tables)
+    register_raw_tables(spark, wh.raw, wh.database)
+    for t in landed:
+        add_partitions(spark, f"{wh.database}.{t}", [day])
     return total
 
 
@@ -114,8 +120,12 @@ def _failed_tables(checks) -> set[str]:
     return {r[0] for r in rows}
 
 
-def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
-    """One daily refresh; returns the tables it updated and those left as before."""
+def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool = True) -> dict:
+    """One daily refresh; returns the tables it updated and those left as before.
+
+    With ``block_on_failure=False`` failing checks are reported in the
+    result but hold no table back.
+    """
     landed = land_arrivals(spark, wh, day=day)
     updated, held = [], []
     if landed == 0:
@@ -129,7 +139,8 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
                + quality.stg_customers_checks(lake.stg_customers)
                + quality.key_checks("stg_products", lake.stg_products, "product_id")
                + quality.key_checks("stg_sellers", lake.stg_sellers, "seller_id"))
-    blocked = quality.blocked_tables(_failed_tables(staging))
+    failed_staging = _failed_tables(staging)
+    blocked = quality.blocked_tables(failed_staging) if block_on_failure else set()
     next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
 
     def ok(name: str) -> bool:
@@ -144,7 +155,8 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
                                                        f"{next_day} 00:00:00"),
                                    wh.table("scd_customers"))
         dim = current_versions(history)
-        if _failed_tables(quality.key_checks("dim_customers", dim, "customer_unique_id")):
+        if block_on_failure and _failed_tables(
+                quality.key_checks("dim_customers", dim, "customer_unique_id")):
             held.append("dim_customers")
         else:
             _replace(spark, wh, dim, "dim_customers", day)
@@ -153,7 +165,7 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
                       ("dim_dates", "date_day")):
         if ok(name):
             df = getattr(lake, name)
-            if _failed_tables(quality.key_checks(name, df, key)):
+            if block_on_failure and _failed_tables(quality.key_checks(name, df, key)):
                 held.append(name)
                 blocked.add(name)
             else:
@@ -165,7 +177,7 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
                            ingested_through=day, seed_dir=wh.source_dir)
         updated.append("fct_orders")
         fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
-        if _failed_tables(quality.fact_checks(fact)):
+        if block_on_failure and _failed_tables(quality.fact_checks(fact)):
             blocked = quality.blocked_tables(blocked | {"fct_orders"})
     if ok("fct_order_items"):
         advance_item_fact(spark, wh.raw, wh.table("fct_order_items"), wh.work,
@@ -176,7 +188,8 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str) -> dict:
         _replace(spark, wh, monthly_report(fact), "mart_monthly_gmv", day)
         updated.append("mart_monthly_gmv")
     wh.mark_done(day)
-    return {"day": day, "landed": landed, "updated": updated, "held": held}
+    return {"day": day, "landed": landed, "updated": updated, "held": held,
+            "failed_checks": sorted(failed_staging)}
 
 
 def _replace(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str, day: str) -> None:
@@ -199,33 +212,35 @@ def days_between(start: str, end: str) -> list[str]:
     return [(s + dt.timedelta(days=i)).isoformat() for i in range((e - s).days + 1)]
 
 
-def refresh_range(spark: SparkSession, wh: Warehouse, start: str, end: str) -> list[dict]:
+def refresh_range(spark: SparkSession, wh: Warehouse, start: str, end: str,
+                  block_on_failure: bool = True) -> list[dict]:
     """Run the refresh for each day in order, skipping days already finished."""
     configure(spark)
     build_initial(spark, wh, start)
     log = []
     for d in days_between(start, end):
         if not wh.day_done(d):
-            log.append(run_day(spark, wh, d))
+            log.append(run_day(spark, wh, d, block_on_failure))
     return log
 
 
 # jobs -------------------------------------------------------------------------
 
-def daily_refresh(spark: SparkSession, source_dir: str, run_date: str = "2018-06-01") -> DataFrame:
+def daily_refresh(spark: SparkSession, source_dir: str, run_date: str = "2018-06-01",
+                  block_on_failure: bool = True) -> DataFrame:
     """One daily refresh on a warehouse built from rows landed before ``run_date``."""
     configure(spark)
     wh = Warehouse(spark, run_folder(spark, "daily_refresh"), source_dir, run_date)
     build_initial(spark, wh, run_date)
-    run_day(spark, wh, run_date)
+    run_day(spark, wh, run_date, block_on_failure)
     return read_mart(spark, wh)
 
 
 def daily_refresh_range(spark: SparkSession, source_dir: str, start: str = "2018-06-01",
-                        end: str = "2018-06-30") -> DataFrame:
+                        end: str = "2018-06-30", block_on_failure: bool = True) -> DataFrame:
     """The daily refresh for every day of a range; the order fact after the last day."""
     wh = Warehouse(spark, run_folder(spark, "daily_refresh_range"), source_dir, start)
-    refresh_range(spark, wh, start, end)
+    refresh_range(spark, wh, start, end, block_on_failure)
     fact = spark.read.parquet(wh.table("fct_orders")).drop("purchase_month")
     return fact.select("order_id", "order_status", "order_purchase_timestamp",
                        "order_delivered_customer_date", "gmv", "item_count", "is_late_delivery")
