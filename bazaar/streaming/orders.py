@@ -7,8 +7,10 @@ batch, so a query stopped at any point and restarted neither loses nor
 repeats rows:
 
 * the raw landing uses the file sink, whose commit log makes it exactly-once;
-* the order state and the order fact are keyed tables merged per batch
-  (re-applying a batch yields the same table);
+* each order's current row lives in the state store, so a batch touches
+  only its own orders; the order fact is merged per batch by key and the
+  monthly counts are versioned per batch (re-running a batch rewrites the
+  same result);
 * per-day freshness is a streaming aggregation kept in the state store.
 """
 
@@ -21,16 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.columns import strict_timestamp, year_month
-from bazaar.operators.dedup import current_rows
 from bazaar.operators.partitioned import MONTH_COL, read_by_month
-from bazaar.operators.upsert import key_bucket, merge_partitions, reject_duplicate_keys
+from bazaar.operators.upsert import materialize, merge_partitions, reject_duplicate_keys
 from bazaar.plans import facts, intermediate, staging
 from bazaar.sources.raw import INGESTION_DATE, raw_schema
 
-STATE_BUCKETS = 64
-BUCKET_COL = "key_bucket"
-
-
 def _run(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -64,46 +61,106 @@ def landed_counts(spark: SparkSession, raw_root: str) -> DataFrame:
     return landed.groupBy(INGESTION_DATE).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# current order rows ----------------------------------------------------------------
-
-def merge_current_orders(spark: SparkSession, batch: DataFrame, state_path: str,
-                         work_dir: str) -> DataFrame:
-    """Fold a batch of raw order rows into the table of current rows per order_id.
-
-    The newest landing wins (ties to the smallest other columns), whatever
-    order the rows arrive in.  Only the key buckets the batch touches are
-    rewritten.  Returns the batch's order ids.
+# current rows in the state store ---------------------------------------------------
+
+ORDER_COLUMNS = raw_schema("raw_orders").fieldNames()
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ORDER_COLUMNS]
+    + [T.StructField("year_month", T.StringType()),
+       T.StructField("had_old", T.BooleanType()),
+       T.StructField("old_year_month", T.StringType()),
+       T.StructField("old_status", T.StringType())])
+STATE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ORDER_COLUMNS]
+    + [T.StructField("year_month", T.StringType())])
+
+
+def _version_key(row: tuple) -> tuple:
+    """Sort key of the current-row rule: newest landing first, then the
+    other columns ascending as text with nulls last."""
+    day = row[ORDER_COLUMNS.index(INGESTION_DATE)]
+    others = [row[i] for i, c in enumerate(ORDER_COLUMNS) if c not in ("order_id", INGESTION_DATE)]
+    return (tuple(-b for b in day.encode("utf-8")) + (0,),
+            tuple((v is None, v.encode("utf-8") if v is not None else b"") for v in others))
+
+
+def _advance_current_row(key, batches, state):
+    """Keyed state step: keep the current row of one order, emit it when it changes."""
+    import pandas as pd
+    cols = ORDER_COLUMNS + ["year_month"]
+    old = tuple(state.get) if state.exists else None
+    candidates = [old] if old is not None else []
+    for pdf in batches:
+        pdf = pdf[cols].astype(object).where(pdf[cols].notna(), None)
+        candidates.extend(tuple(r) for r in pdf.itertuples(index=False, name=None))
+    new = min(candidates, key=_version_key)
+    if new == old:
+        return
+    state.update(new)
+    status_i = ORDER_COLUMNS.index("order_status")
+    yield pd.DataFrame([list(new) + [old is not None,
+                                     old[-1] if old is not None else None,
+                                     old[status_i] if old is not None else None]],
+                       columns=CHANGE_SCHEMA.fieldNames())
+
+
+def current_row_changes(stream: DataFrame) -> DataFrame:
+    """Per micro-batch, the orders whose current row changed: new row plus old month and status.
+
+    Each order's current row lives in the state store (checkpointed, kept
+    across restarts, updated only for the orders present in a batch); a
+    later-arriving row with an older landing never replaces a newer one.
     """
-    schema = raw_schema("raw_orders")
-    merge_partitions(spark, state_path, schema, batch, ["order_id"], BUCKET_COL,
-                     key_bucket(["order_id"], STATE_BUCKETS), work_dir,
-                     resolve=lambda rows: current_rows(rows, ["order_id"], drop_version=False))
-    return batch.select("order_id").distinct()
-
-
-def read_current_orders(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current raw row of every order seen so far (bucket folders dropped)."""
-    schema = T.StructType(list(raw_schema("raw_orders").fields)
-                          + [T.StructField(BUCKET_COL, T.StringType())])
-    return spark.read.schema(schema).parquet(state_path).drop(BUCKET_COL)
-
-
-def monthly_counts(current: DataFrame) -> DataFrame:
-    """Orders and cancellations per purchase month over current order rows."""
-    ts = strict_timestamp("order_purchase_timestamp")
-    return current.groupBy(year_month(ts).alias("year_month")).agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_if(F.col("order_status") == F.lit("canceled")).alias("canceled_orders"))
-
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    rows = stream.withColumn("year_month", year_month(strict_timestamp("order_purchase_timestamp")))
+    return rows.groupBy("order_id").applyInPandasWithState(
+        _advance_current_row, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def count_deltas(changes: DataFrame) -> DataFrame:
+    """+1 for each new current row and -1 for the row it replaced, per month."""
+    new = changes.select("year_month", F.lit(1).alias("d"),
+                         F.when(F.col("order_status") == "canceled", 1).otherwise(0).alias("c"))
+    old = changes.where("had_old").select(
+        F.col("old_year_month").alias("year_month"), F.lit(-1).alias("d"),
+        F.when(F.col("old_status") == "canceled", -1).otherwise(0).alias("c"))
+    return new.unionByName(old).groupBy("year_month").agg(
+        F.sum("d").cast("bigint").alias("order_count"),
+        F.sum("c").cast("bigint").alias("canceled_orders"))
+
+
+def _latest_version(spark: SparkSession, folder: str, before: int):
+    from bazaar.sources.files import exists, list_dirs
+    done = sorted(int(d.split("=")[1]) for d in list_dirs(spark, folder) if d.startswith("v="))
+    done = [v for v in done if v < before
+            and exists(spark, os.path.join(folder, f"v={v}", "_SUCCESS"))]
+    return done[-1] if done else None
+
+
+def stream_monthly_counts(spark: SparkSession, arriving: str, counts_dir: str,
+                          checkpoint: str) -> DataFrame:
+    """Monthly order and cancellation counts over current rows, kept up to date per batch.
+
+    The counts table is one row per month; batch ``b`` writes version
+    ``v=b`` as version ``b-1`` plus the batch's deltas, so re-running a batch
+    rewrites the same version and nothing is counted twice.
+    """
+    schema = "year_month string, order_count bigint, canceled_orders bigint"
 
-def stream_order_counts(spark: SparkSession, arriving: str, state_path: str, checkpoint: str,
-                        work_dir: str) -> DataFrame:
-    """Keep current order rows up to date from the stream; return the monthly counts."""
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        merge_current_orders(spark, batch, state_path, os.path.join(work_dir, str(batch_id)))
+        prev = _latest_version(spark, counts_dir, batch_id)
+        base = (spark.read.schema(schema).parquet(os.path.join(counts_dir, f"v={prev}"))
+                if prev is not None else spark.createDataFrame([], schema))
+        merged = base.unionByName(count_deltas(batch)).groupBy("year_month").agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum("canceled_orders").alias("canceled_orders")).where("order_count != 0")
+        merged.coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(counts_dir, f"v={batch_id}"))
 
-    _run(order_stream(spark, arriving).writeStream.foreachBatch(batch_fn), checkpoint)
-    return monthly_counts(read_current_orders(spark, state_path))
+    _run(current_row_changes(order_stream(spark, arriving)).writeStream
+         .outputMode("update").foreachBatch(batch_fn), checkpoint)
+    last = _latest_version(spark, counts_dir, 1 << 62)
+    return spark.read.schema(schema).parquet(os.path.join(counts_dir, f"v={last}"))
 
 
 # order fact ----------------------------------------------------------------------
@@ -120,19 +177,25 @@ def fact_for_orders(current: DataFrame, order_ids: DataFrame, children: dict) ->
                                   intermediate.newest_reviews(revs), children["stg_customers"])
 
 
-def stream_order_fact(spark: SparkSession, arriving: str, children: dict, state_path: str,
-                      fact_path: str, fact_schema: T.StructType, checkpoint: str,
-                      work_dir: str) -> DataFrame:
-    """Upsert the fact rows of every order touched by each batch, by order_id."""
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+def stream_order_fact(spark: SparkSession, arriving: str, children: dict, fact_path: str,
+                      fact_schema: T.StructType, checkpoint: str, work_dir: str) -> DataFrame:
+    """Keep the order fact current from the stream, upserting changed orders by order_id.
+
+    Each batch carries only the orders whose current row changed (from the
+    state store); their fact rows are rebuilt with the children read whole
+    and merged into the month-partitioned fact, rewriting touched months only.
+    """
+    def batch_fn(changes: DataFrame, batch_id: int) -> None:
         wd = os.path.join(work_dir, str(batch_id))
-        ids = merge_current_orders(spark, batch, state_path, wd)
-        delta = fact_for_orders(read_current_orders(spark, state_path), ids, children)
-        reject_duplicate_keys(delta, ["order_id"])
-        merge_partitions(spark, fact_path, fact_schema, delta, ["order_id"], MONTH_COL,
+        current = changes.select(*ORDER_COLUMNS)
+        delta = fact_for_orders(current, current.select("order_id"), children)
+        stored = materialize(spark, delta, fact_schema, os.path.join(wd, "delta"))
+        reject_duplicate_keys(stored, ["order_id"])
+        merge_partitions(spark, fact_path, fact_schema, stored, ["order_id"], MONTH_COL,
                          F.date_format("order_purchase_timestamp", "yyyy-MM"), wd)
 
-    _run(order_stream(spark, arriving).writeStream.foreachBatch(batch_fn), checkpoint)
+    _run(current_row_changes(order_stream(spark, arriving)).writeStream
+         .outputMode("update").foreachBatch(batch_fn), checkpoint)
     return read_by_month(spark, fact_path, fact_schema).drop(MONTH_COL)
 
 

@@ -29,7 +29,7 @@ def test_order_fact_stream_resumes_exactly(spark, data_dir, tmp_path):
                 "stg_order_payments": lake.stg_order_payments,
                 "stg_order_reviews": lake.stg_order_reviews,
                 "stg_customers": lake.stg_customers}
-    args = (children, str(tmp_path / "state"), str(tmp_path / "fact"), lake.fct_orders.schema,
+    args = (children, str(tmp_path / "fact"), lake.fct_orders.schema,
             str(tmp_path / "ckpt"), str(tmp_path / "work"))
     S.stream_order_fact(spark, arriving, *args)
     rest.repartition(3).write.mode("append").parquet(arriving)
@@ -65,3 +65,18 @@ def test_freshness_stream_matches_batch(spark, data_dir, tmp_path):
         F.max(strict_timestamp("order_purchase_timestamp")).alias("day_newest"))
     want = S.freshness_by_day(per_day)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_monthly_counts_stream_resumes_exactly(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "odd")
+    arriving = str(tmp_path / "arriving")
+    rest = cut_arrivals(spark, read_raw(spark, src, "raw_orders"), arriving, 4, 2)
+    S.stream_monthly_counts(spark, arriving, str(tmp_path / "counts"), str(tmp_path / "ckpt"))
+    rest.repartition(2).write.mode("append").parquet(arriving)
+    got = S.stream_monthly_counts(spark, arriving, str(tmp_path / "counts"),
+                                  str(tmp_path / "ckpt"))
+    orders = Lake(spark, src).stg_orders
+    want = orders.groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("year_month")) \
+        .agg(F.count(F.lit(1)).alias("order_count"),
+             F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
