@@ -312,3 +312,52 @@ def zip_prefix_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.struct(-F.col("__n"), F.col("geolocation_state"))).alias("state"))
     return coords.join(top, zip_col, "left").select(
         zip_col, "point_count", "avg_lat", "avg_lng", "state")
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller, over live items: orders, items, GMV, late-delivery rate, average review.
+
+    Item measures aggregate the item rows; order measures (lateness, review)
+    aggregate the distinct (seller, order) pairs so an order counts once per
+    seller however many of its items the seller shipped.  The two aggregates
+    are joined null-safely, so a missing seller id is reported like any other.
+    """
+    lake = Lake(spark, source_dir)
+    items = live_items(lake.fct_order_items)
+    per_item = items.groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("item_count"),
+        F.sum("item_total_value").cast("decimal(21,2)").alias("gmv"))
+    pairs = items.select("seller_id", "order_id").distinct().join(
+        lake.fct_orders.select("order_id", "is_late_delivery", "review_score"), "order_id", "left")
+    per_order = pairs.groupBy(F.col("seller_id").alias("__sid")).agg(
+        F.count_if(F.col("is_late_delivery").isNotNull()).alias("__delivered"),
+        F.count_if(F.col("is_late_delivery")).alias("__late"),
+        F.avg(F.col("review_score").cast("double")).alias("avg_review_score"))
+    j = per_item.join(per_order, F.col("seller_id").eqNullSafe(F.col("__sid")), "left")
+    return j.select("seller_id", "order_count", "item_count", "gmv",
+                    rounded_ratio("__late", "__delivered").alias("late_rate"),
+                    "avg_review_score")
+
+
+def fulfilment_stage_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average hours of each fulfilment stage per purchase month.
+
+    Stages: purchase to approval, approval to hand-over to the carrier,
+    carrier to customer delivery; plus the mean of delivery minus the
+    estimate in days (negative when early).  Each mean skips orders missing
+    either end of its stage.
+    """
+    o = Lake(spark, source_dir).stg_orders
+
+    def hours(a, b):
+        return (F.timestamp_diff("SECOND", F.col(a), F.col(b)).cast("double") / F.lit(3600.0))
+
+    return o.groupBy(year_month("order_purchase_timestamp").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(hours("order_purchase_timestamp", "order_approved_at")).alias("avg_approval_hours"),
+        F.avg(hours("order_approved_at", "order_delivered_carrier_date")).alias("avg_handover_hours"),
+        F.avg(hours("order_delivered_carrier_date", "order_delivered_customer_date"))
+        .alias("avg_transit_hours"),
+        F.avg(hours("order_estimated_delivery_date", "order_delivered_customer_date")
+              / F.lit(24.0)).alias("avg_days_vs_estimate"))
