@@ -90,15 +90,14 @@ def seed_schema() -> T.StructType:
     return string_schema(SEED_COLUMNS)
 
 
-def table_path(source_dir: str, table: str) -> str:
-    """Location of a table in a source folder: ``<table>.parquet`` if present."""
+def table_path(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Location of a table in a source folder: ``<table>.parquet`` if present, else ``<table>``.
+
+    Checked through the session's Hadoop file system, so any URI scheme works.
+    """
+    from bazaar.sources.files import exists
     flat = os.path.join(source_dir, f"{table}.parquet")
-    if "://" in source_dir and not source_dir.startswith("file:"):
-        return flat
-    local = source_dir[len("file:"):] if source_dir.startswith("file:") else source_dir
-    if os.path.exists(os.path.join(local, f"{table}.parquet")):
-        return flat
-    return os.path.join(source_dir, table)
+    return flat if exists(spark, flat) else os.path.join(source_dir, table)
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str,
@@ -110,7 +109,7 @@ def read_raw(spark: SparkSession, source_dir: str, table: str,
     column is read as a string, never as a date.  With ``missing_ok``, a
     table nothing was landed for yet reads as empty.
     """
-    path = table_path(source_dir, table)
+    path = table_path(spark, source_dir, table)
     if missing_ok:
         from bazaar.sources.files import exists
         if not exists(spark, path):
@@ -123,7 +122,7 @@ def read_raw(spark: SparkSession, source_dir: str, table: str,
 
 def read_seed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the category translation seed (product_category_name -> English)."""
-    return spark.read.schema(seed_schema()).parquet(table_path(source_dir, SEED_TABLE))
+    return spark.read.schema(seed_schema()).parquet(table_path(spark, source_dir, SEED_TABLE))
 
 
 def scan_partition(df: DataFrame, ingestion_date: str | None) -> DataFrame:
