@@ -76,3 +76,19 @@ def test_last_running_total_equals_fact_total(spark, data_dir):
     report = mart.monthly_report(lake.fct_orders).collect()
     assert report[-1]["gmv_cumulative"] == lake.fct_orders.agg(F.sum("gmv")).first()[0]
     assert report[-1]["year_month"] is None or report[-1]["year_month"] >= report[0]["year_month"]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3000), st.one_of(st.none(), st.integers(1, 3000))),
+                min_size=1, max_size=40))
+def test_interval_blocks_cover_exactly(spark, spans):
+    from bazaar.operators.scd2 import OPEN_END, interval_blocks
+    rows = [(i, s, None if e is None else s + e) for i, (s, e) in enumerate(spans)]
+    df = spark.createDataFrame(rows, "id int, s int, e int")
+    blocks = interval_blocks(df, "s", "e").select("id", "__lvl", "__blk").collect()
+    covered = {}
+    for r in blocks:
+        size = 1 << r["__lvl"]
+        covered.setdefault(r["id"], set()).update(range(r["__blk"] * size, (r["__blk"] + 1) * size))
+    for i, s, e in rows:
+        assert covered.get(i, set()) == set(range(s, OPEN_END if e is None else e))
