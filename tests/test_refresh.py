@@ -48,3 +48,38 @@ def test_refresh_blocks_or_merges(spark, data_dir, tmp_path):
     again = spark.read.parquet(open_wh.table("fct_orders")).drop("purchase_month")
     assert same(again, expected_fact(spark, src).select(*again.columns))
     assert again.groupBy("order_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_incremental_fact_jobs_equal_direct_upsert(spark, data_dir):
+    from bazaar.plans import incremental
+    src = os.path.join(data_dir, "odd")
+    initial = Lake(spark, src, ingested_before=DAY).fct_orders
+    full = Lake(spark, src)
+    chosen = recent_orders(full.stg_orders, lookback_bound(initial)).select("order_id")
+    want = initial.join(chosen, "order_id", "left_anti").unionByName(
+        full.fct_orders.join(chosen, "order_id", "left_semi"))
+    got = incremental.fct_orders_incremental(spark, src)
+    assert same(got, want.select(*got.columns))
+
+    items0 = Lake(spark, src, ingested_before=DAY).fct_order_items
+    bound = lookback_bound(items0)
+    delta = full.fct_order_items.where(F.col("order_purchase_timestamp") >= bound)
+    keys = ["order_id", "order_item_id"]
+    want_items = items0.join(delta.select(*keys), keys, "left_anti").unionByName(delta)
+    got_items = incremental.fct_order_items_incremental(spark, src)
+    assert same(got_items, want_items.select(*got_items.columns))
+
+
+def test_bootstrap_lands_catalogue_whole(spark, data_dir, tmp_path):
+    from bazaar.plans.landing import source_tables
+    from bazaar.sources.landing import bootstrap
+    from bazaar.sources.raw import CATALOGUE_TABLES, raw_schema
+    src = os.path.join(data_dir, "odd")
+    sources = source_tables(spark, src, CATALOGUE_TABLES)
+    out = {r["table_name"]: r["rows_written"] for r in
+           bootstrap(spark, sources, str(tmp_path)).collect()}
+    bootstrap(spark, sources, str(tmp_path))   # a rerun replaces only that partition
+    for t in CATALOGUE_TABLES:
+        landed = spark.read.schema(raw_schema(t)).parquet(str(tmp_path / t))
+        want = sources[t].withColumn("ingestion_date", F.lit("1900-01-01"))
+        assert out[t] == sources[t].count() and same(landed, want)
