@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.columns import late_delivery_flag, order_gmv, whole_days_between
 from bazaar.operators.partitioned import read_by_month, write_by_month
-from bazaar.plans import mart
+from bazaar.plans import facts, mart
 from bazaar.plans.lake import Lake
 from bazaar.plans.quality import fact_checks, item_fact_checks
 from bazaar.plans.staging import translate_categories
@@ -172,8 +172,7 @@ def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dates of the first and last purchase."""
-    from bazaar.plans.facts import order_date_bounds as bounds
-    return bounds(Lake(spark, source_dir).stg_orders)
+    return facts.order_date_bounds(Lake(spark, source_dir).stg_orders)
 
 
 # monthly report --------------------------------------------------------------

@@ -173,15 +173,13 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool
                 updated.append(name)
     blocked = quality.blocked_tables(blocked)
     if ok("fct_orders"):
-        advance_order_fact(spark, wh.raw, wh.table("fct_orders"), wh.work,
-                           ingested_through=day, seed_dir=wh.source_dir)
+        advance_order_fact(spark, lake, wh.table("fct_orders"), wh.work)
         updated.append("fct_orders")
         fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
         if block_on_failure and _failed_tables(quality.fact_checks(fact)):
             blocked = quality.blocked_tables(blocked | {"fct_orders"})
     if ok("fct_order_items"):
-        advance_item_fact(spark, wh.raw, wh.table("fct_order_items"), wh.work,
-                          ingested_through=day, seed_dir=wh.source_dir)
+        advance_item_fact(spark, lake, wh.table("fct_order_items"), wh.work)
         updated.append("fct_order_items")
     if ok("mart_monthly_gmv"):
         fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)

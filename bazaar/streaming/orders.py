@@ -18,14 +18,17 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import types as T
 
 from bazaar.functions.columns import strict_timestamp, year_month
 from bazaar.operators.partitioned import MONTH_COL, read_by_month
 from bazaar.operators.upsert import materialize, merge_partitions, reject_duplicate_keys
 from bazaar.plans import facts, intermediate, staging
+from bazaar.sources.files import exists, list_dirs
 from bazaar.sources.raw import INGESTION_DATE, raw_schema
 
 def _run(query_builder, checkpoint: str):
@@ -86,7 +89,6 @@ def _version_key(row: tuple) -> tuple:
 
 def _advance_current_row(key, batches, state):
     """Keyed state step: keep the current row of one order, emit it when it changes."""
-    import pandas as pd
     cols = ORDER_COLUMNS + ["year_month"]
     old = tuple(state.get) if state.exists else None
     candidates = [old] if old is not None else []
@@ -111,7 +113,6 @@ def current_row_changes(stream: DataFrame) -> DataFrame:
     across restarts, updated only for the orders present in a batch); a
     later-arriving row with an older landing never replaces a newer one.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
     rows = stream.withColumn("year_month", year_month(strict_timestamp("order_purchase_timestamp")))
     return rows.groupBy("order_id").applyInPandasWithState(
         _advance_current_row, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
@@ -130,7 +131,6 @@ def count_deltas(changes: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int):
-    from bazaar.sources.files import exists, list_dirs
     done = sorted(int(d.split("=")[1]) for d in list_dirs(spark, folder) if d.startswith("v="))
     done = [v for v in done if v < before
             and exists(spark, os.path.join(folder, f"v={v}", "_SUCCESS"))]

@@ -12,18 +12,33 @@ from bazaar.plans.refresh import Warehouse, build_initial, read_mart, run_day
 DAY = "2018-06-01"
 
 
-def expected_fact(spark, src):
-    initial = Lake(spark, src, ingested_before=DAY).fct_orders
-    through = Lake(spark, src, ingested_through=DAY)
-    chosen = recent_orders(through.stg_orders, lookback_bound(initial)).select("order_id")
-    delta = through.fct_orders.join(chosen, "order_id", "left_semi")
-    return initial.join(chosen, "order_id", "left_anti").unionByName(delta)
+def expected_fact(spark, src, days=(DAY,)):
+    """The order fact after one incremental run per day, computed directly."""
+    fact = Lake(spark, src, ingested_before=days[0]).fct_orders
+    for d in days:
+        through = Lake(spark, src, ingested_through=d)
+        chosen = recent_orders(through.stg_orders, lookback_bound(fact)).select("order_id")
+        delta = through.fct_orders.join(chosen, "order_id", "left_semi")
+        fact = fact.join(chosen, "order_id", "left_anti").unionByName(delta).cache()
+        fact.count()
+    return fact
 
 
 def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_two_days_merge_like_the_recipe(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.01")
+    days = ("2018-06-01", "2018-06-02")
+    wh = Warehouse(spark, str(tmp_path / "two"), src, days[0])
+    build_initial(spark, wh, days[0])
+    for d in days:
+        run_day(spark, wh, d, block_on_failure=False)
+    fact = spark.read.parquet(wh.table("fct_orders")).drop("purchase_month")
+    assert same(fact, expected_fact(spark, src, days).select(*fact.columns))
+
+
 def test_refresh_blocks_or_merges(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.01")
     initial_report = mart.monthly_report(Lake(spark, src, ingested_before=DAY).fct_orders)
