@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class Warehouse:
         self.work = os.path.join(root, "_work")
         self.markers = os.path.join(root, "_days")
         self.database = f"raw_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}"
+        self.landed_today: set[str] = set()
 
     def table(self, name: str) -> str:
         return os.path.join(self.curated, name)
@@ -80,18 +82,22 @@ def land_arrivals(spark: SparkSession, wh: Warehouse, day: str) -> int:
     Only the day's new partitions are added to the catalog, so the sync
     costs the same on the thousandth day as on the first.
     """
-    total, landed = 0, []
-    for t in RAW_TABLES:
+    def land(t: str) -> int:
         df = read_raw(spark, wh.source_dir, t).where(F.col(INGESTION_DATE) == day)
         n = df.count()
         if n:
             write_partitions(df, os.path.join(wh.raw, t))
-            landed.append(t)
-        total += n
+        return n
+
+    # The tables are independent: their small jobs run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = dict(zip(RAW_TABLES, pool.map(land, RAW_TABLES)))
+    landed = [t for t, n in counts.items() if n]
     register_raw_tables(spark, wh.raw, wh.database)
     for t in landed:
         add_partitions(spark, f"{wh.database}.{t}", [day])
-    return total
+    wh.landed_today = set(landed)
+    return sum(counts.values())
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -149,7 +155,7 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool
             return False
         return True
 
-    if ok("dim_customers"):
+    def customers_dim() -> tuple[str, bool]:
         history = read_history(spark, wh.table("scd_customers"))
         history = write_generation(spark, snapshot_run(history, representatives(lake.stg_customers),
                                                        f"{next_day} 00:00:00"),
@@ -157,30 +163,49 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool
         dim = current_versions(history)
         if block_on_failure and _failed_tables(
                 quality.key_checks("dim_customers", dim, "customer_unique_id")):
-            held.append("dim_customers")
-        else:
-            _replace(spark, wh, dim, "dim_customers", day)
-            updated.append("dim_customers")
-    for name, key in (("dim_products", "product_id"), ("dim_sellers", "seller_id"),
-                      ("dim_dates", "date_day")):
-        if ok(name):
+            return "dim_customers", False
+        _replace(spark, wh, dim, "dim_customers", day)
+        return "dim_customers", True
+
+    def plain_dim(name: str, key: str):
+        def build() -> tuple[str, bool]:
             df = getattr(lake, name)
             if block_on_failure and _failed_tables(quality.key_checks(name, df, key)):
-                held.append(name)
+                return name, False
+            _replace(spark, wh, df, name, day)
+            return name, True
+        return build
+
+    # The dimensions are independent of one another: built side by side.  A
+    # dimension whose raw inputs received nothing today cannot have changed.
+    inputs = {"dim_products": {"raw_products"}, "dim_sellers": {"raw_sellers"},
+              "dim_dates": {"raw_orders"}}
+    tasks = [customers_dim] if ok("dim_customers") else []
+    for name, key in (("dim_products", "product_id"), ("dim_sellers", "seller_id"),
+                      ("dim_dates", "date_day")):
+        if inputs[name] & wh.landed_today and ok(name):
+            tasks.append(plain_dim(name, key))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for name, passed in pool.map(lambda task: task(), tasks):
+            (updated if passed else held).append(name)
+            if not passed:
                 blocked.add(name)
-            else:
-                _replace(spark, wh, df, name, day)
-                updated.append(name)
     blocked = quality.blocked_tables(blocked)
+    # The two fact merges are independent too.
+    merges = []
     if ok("fct_orders"):
-        advance_order_fact(spark, lake, wh.table("fct_orders"), wh.work)
-        updated.append("fct_orders")
+        merges.append(("fct_orders", lambda: advance_order_fact(
+            spark, lake, wh.table("fct_orders"), wh.work)))
+    if ok("fct_order_items"):
+        merges.append(("fct_order_items", lambda: advance_item_fact(
+            spark, lake, wh.table("fct_order_items"), wh.work)))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda m: m[1](), merges))
+    updated.extend(name for name, _ in merges)
+    if "fct_orders" in updated:
         fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
         if block_on_failure and _failed_tables(quality.fact_checks(fact)):
             blocked = quality.blocked_tables(blocked | {"fct_orders"})
-    if ok("fct_order_items"):
-        advance_item_fact(spark, lake, wh.table("fct_order_items"), wh.work)
-        updated.append("fct_order_items")
     if ok("mart_monthly_gmv"):
         fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
         _replace(spark, wh, monthly_report(fact), "mart_monthly_gmv", day)
