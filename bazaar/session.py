@@ -77,7 +77,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+    root = checkpoint_root(spark).rstrip("/")
     return os.path.join(root, "bazaar-runs", f"{job}-{uuid.uuid4().hex[:12]}")
