@@ -246,7 +246,8 @@ def jaccard_classes(docs: DataFrame, words: int = 5, similarity: int = 80, parts
              .withColumn("own", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    links = (dealt.join(docs, "doc_id")
+    # The list of candidates grows with the corpus, so it is merged with the texts, never broadcast.
+    links = (dealt.hint("merge").join(docs, "doc_id")
              .groupBy("cluster", "i", "j").applyInArrow(_verify(words, similarity), "a long, b long"))
     joined = common.components(links)
 
