@@ -19,15 +19,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import common
 
 MATCH = 50
-GRAM = 12
-SHARD_REGIONS = 12_000        # regions a shard is planned for
+GRAM = 20
+SHARD_REGIONS = 60_000        # regions a shard is planned for, most of them copies
 ARRAY_BYTES = 1 << 21         # largest suffix array: places fit 21 bits
 _KASAI_STEP = 16
 
@@ -187,9 +189,11 @@ class _Array:
 
 def repeats(regions: list[bytes], docs: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs ``(region, first byte, end)`` covered by strings that a smaller document holds too."""
+    if not regions:
+        return []
     size = np.cumsum([len(r) for r in regions])
     part = (size - 1) // (ARRAY_BYTES - 4 * MATCH)
-    cuts = np.searchsorted(part, np.arange(part[-1] + 2)) if len(size) else [0]
+    cuts = np.searchsorted(part, np.arange(part[-1] + 2))
     arrays = [_Array(regions[a:b], docs[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
     for i, one in enumerate(arrays):
         for other in arrays[i + 1:]:
@@ -210,16 +214,29 @@ def repeats(regions: list[bytes], docs: np.ndarray) -> list[tuple[int, int, int]
 
 
 def _shard(rows: pa.Table) -> pa.Table:
+    """Repeated runs of a shard's regions, as places in their documents.
+
+    Equal regions around one anchor are settled by their ids.  What remains is
+    one region per anchor and text; only anchors with several differing regions
+    need the arrays, as equal strings always share an anchor.
+    """
     rows = rows.combine_chunks()
-    doc, version, at, repeat = (rows.column(c).to_numpy() for c in ("doc", "version", "at", "repeat"))
-    settled = np.flatnonzero(repeat > 0)
-    open_ = np.flatnonzero(repeat == 0)
-    found = np.array(repeats(rows.column("region").take(pa.array(open_)).to_pylist(), doc[open_]) if len(open_) else [],
-                     np.int64).reshape(-1, 3)
-    row = np.concatenate([settled, open_[found[:, 0]]])
-    begin = np.concatenate([np.zeros(len(settled), np.int64), found[:, 1]])
-    end = np.concatenate([repeat[settled], found[:, 2]])
-    return pa.table({"doc": doc[row], "version": version[row], "a": at[row] + begin, "b": at[row] + end})
+    table = pd.DataFrame({c: rows.column(c).to_numpy() for c in ("f", "doc", "version", "at", "repeat")})
+    open_ = np.flatnonzero(table["repeat"] == 0)
+    regions = rows.column("region").take(pa.array(open_))
+    near = table.iloc[open_].assign(text=pd.factorize(regions.to_numpy(zero_copy_only=False))[0], row=np.arange(len(open_)),
+                                    size=pc.binary_length(regions).to_numpy(zero_copy_only=False))
+    least = near.groupby(["f", "text"])["doc"].transform("min")
+    copies = near[near.doc > least]
+    near = near[near.doc == least]
+    near = near[near.groupby("f")["text"].transform("nunique") > 1]
+    found = np.array(repeats(regions.take(pa.array(near.row)).to_pylist(), near.doc.to_numpy()), np.int64).reshape(-1, 3)
+    whole = pd.concat([table[table["repeat"] > 0], copies.assign(repeat=copies["size"])])
+    part = near.iloc[found[:, 0]]
+    return pa.table({
+        "doc": np.concatenate([whole.doc, part.doc]), "version": np.concatenate([whole.version, part.version]),
+        "a": np.concatenate([whole["at"], part["at"] + found[:, 1]]),
+        "b": np.concatenate([whole["at"] + whole["repeat"], part["at"] + found[:, 2]])})
 
 
 # ---------------------------------------------------------------- documents
