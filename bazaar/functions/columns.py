@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \\z: $ would also accept a trailing line break.
 # Text accepted as a timestamp: 'yyyy-MM-dd HH:mm:ss' or a bare date (midnight).
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Text accepted as an integer: optional sign and digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Text accepted as decimal(10,2): at most two fractional digits.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]{0,2})?|[.][0-9]{1,2})\z"
 
 MONEY = "decimal(10,2)"
 # Order statuses whose orders carry no GMV (a null status carries none either).

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import (strict_timestamp, valid_integer_text, valid_money_text,
                                       valid_timestamp_text)
 from bazaar.plans.lake import Lake
+from bazaar.session import run_folder
 from bazaar.sources.raw import INGESTION_DATE, RAW_COLUMNS, RAW_TABLES, scan_partition
 
 
@@ -201,13 +204,22 @@ def split_convertible(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]
     return good, bad
 
 
-def raw_cast_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw values that would fail staging conversions, counted per (table, column, value)."""
+def raw_cast_quarantine(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Set rows aside that staging could not convert, and count their failing values.
+
+    The rows go to ``<quarantine_dir>/<table>`` with their ``reason``; by
+    default that is a folder of the run.  The result counts each failing
+    (table, column, value).
+    """
+    folder = quarantine_dir or run_folder(spark, "raw_cast_quarantine")
     lake = Lake(spark, source_dir)
     tables = sorted({t for t, *_ in TYPED_COLUMNS})
     out = None
     for t in tables:
-        f = conversion_failures(lake.raw(t), t)
+        _, bad = split_convertible(lake.raw(t), t)
+        path = os.path.join(folder, t)
+        bad.write.parquet(path)
+        f = conversion_failures(spark.read.schema(bad.schema).parquet(path), t)
         out = f if out is None else out.unionByName(f)
     return out.groupBy("table_name", "column_name", "raw_value").agg(
         F.count(F.lit(1)).alias("row_count"))

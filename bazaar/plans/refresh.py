@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.quality import run_checks
 from bazaar.operators.scd2 import current_versions, snapshot_run
+from bazaar.operators.upsert import materialize
 from bazaar.plans import quality
 from bazaar.plans.customers import read_history, representatives, write_generation
 from bazaar.plans.incremental import (ITEM_KEYS, ORDER_KEYS, advance_item_fact,
@@ -41,6 +42,10 @@ from bazaar.sources.landing import add_partitions, register_raw_tables, write_pa
 from bazaar.sources.raw import INGESTION_DATE, RAW_TABLES, read_raw
 
 
+STAGED = ["stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews",
+          "stg_customers", "stg_products", "stg_sellers"]
+
+
 class Warehouse:
     """Paths and catalog names of one warehouse folder."""
 
@@ -126,6 +131,17 @@ def _failed_tables(checks) -> set[str]:
     return {r[0] for r in rows}
 
 
+def stage_once(spark: SparkSession, lake: Lake, folder: str) -> None:
+    """Store the day's staged tables; tests, dimensions and history then read those copies."""
+    def store(name: str) -> tuple[str, DataFrame]:
+        df = getattr(lake, name)
+        return name, materialize(spark, df, df.schema, os.path.join(folder, name))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for name, df in list(pool.map(store, STAGED)):
+            setattr(lake, name, df)
+
+
 def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool = True) -> dict:
     """One daily refresh; returns the tables it updated and those left as before.
 
@@ -138,6 +154,7 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool
         wh.mark_done(day)
         return {"day": day, "landed": 0, "updated": updated, "held": held}
     lake = wh.lake(day)
+    stage_once(spark, lake, os.path.join(wh.work, f"staged-{day}-{uuid.uuid4().hex[:6]}"))
     staging = (quality.stg_orders_checks(lake.stg_orders, lake.stg_customers)
                + quality.stg_items_checks(lake.stg_order_items, lake.stg_orders)
                + quality.stg_payments_checks(lake.stg_order_payments)
@@ -176,14 +193,11 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool
             return name, True
         return build
 
-    # The dimensions are independent of one another: built side by side.  A
-    # dimension whose raw inputs received nothing today cannot have changed.
-    inputs = {"dim_products": {"raw_products"}, "dim_sellers": {"raw_sellers"},
-              "dim_dates": {"raw_orders"}}
+    # The dimensions are independent of one another: built side by side.
     tasks = [customers_dim] if ok("dim_customers") else []
     for name, key in (("dim_products", "product_id"), ("dim_sellers", "seller_id"),
                       ("dim_dates", "date_day")):
-        if inputs[name] & wh.landed_today and ok(name):
+        if ok(name):
             tasks.append(plain_dim(name, key))
     with ThreadPoolExecutor(max_workers=4) as pool:
         for name, passed in pool.map(lambda task: task(), tasks):
@@ -206,13 +220,23 @@ def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool
         fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
         if block_on_failure and _failed_tables(quality.fact_checks(fact)):
             blocked = quality.blocked_tables(blocked | {"fct_orders"})
+    failed_items = set()
+    if "fct_order_items" in updated:
+        items = read_fact(spark, wh.table("fct_order_items"), lake.fct_order_items)
+        failed_items = _failed_tables(quality.item_fact_checks(items, lake.dim_products, lake.dim_sellers))
+        if block_on_failure:
+            blocked = quality.blocked_tables(blocked | failed_items)
     if ok("mart_monthly_gmv"):
         fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
-        _replace(spark, wh, monthly_report(fact), "mart_monthly_gmv", day)
-        updated.append("mart_monthly_gmv")
+        report = monthly_report(fact)
+        if block_on_failure and _failed_tables(quality.mart_checks(report)):
+            held.append("mart_monthly_gmv")
+        else:
+            _replace(spark, wh, report, "mart_monthly_gmv", day)
+            updated.append("mart_monthly_gmv")
     wh.mark_done(day)
     return {"day": day, "landed": landed, "updated": updated, "held": held,
-            "failed_checks": sorted(failed_staging)}
+            "failed_checks": sorted(failed_staging | failed_items)}
 
 
 def _replace(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str, day: str) -> None:
@@ -250,19 +274,27 @@ def refresh_range(spark: SparkSession, wh: Warehouse, start: str, end: str,
 # jobs -------------------------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, source_dir: str, run_date: str = "2018-06-01",
-                  block_on_failure: bool = True) -> DataFrame:
-    """One daily refresh on a warehouse built from rows landed before ``run_date``."""
+                  block_on_failure: bool = True, warehouse: str | None = None) -> DataFrame:
+    """One daily refresh on a warehouse built from rows landed before ``run_date``.
+
+    ``warehouse`` names a lasting folder; by default the run gets its own.
+    """
     configure(spark)
-    wh = Warehouse(spark, run_folder(spark, "daily_refresh"), source_dir, run_date)
+    wh = Warehouse(spark, warehouse or run_folder(spark, "daily_refresh"), source_dir, run_date)
     build_initial(spark, wh, run_date)
     run_day(spark, wh, run_date, block_on_failure)
     return read_mart(spark, wh)
 
 
 def daily_refresh_range(spark: SparkSession, source_dir: str, start: str = "2018-06-01",
-                        end: str = "2018-06-30", block_on_failure: bool = True) -> DataFrame:
-    """The daily refresh for every day of a range; the order fact after the last day."""
-    wh = Warehouse(spark, run_folder(spark, "daily_refresh_range"), source_dir, start)
+                        end: str = "2018-06-30", block_on_failure: bool = True,
+                        warehouse: str | None = None) -> DataFrame:
+    """The daily refresh for every day of a range; the order fact after the last day.
+
+    With a lasting ``warehouse`` folder, a stopped range restarts from its
+    first unfinished day.
+    """
+    wh = Warehouse(spark, warehouse or run_folder(spark, "daily_refresh_range"), source_dir, start)
     refresh_range(spark, wh, start, end, block_on_failure)
     fact = spark.read.parquet(wh.table("fct_orders")).drop("purchase_month")
     return fact.select("order_id", "order_status", "order_purchase_timestamp",

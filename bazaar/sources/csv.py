@@ -32,6 +32,7 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str],
     """
     df = (spark.read.schema(string_schema(list(columns)))
           .option("header", True)
+          .option("enforceSchema", False)      # a file whose header names other columns fails
           .option("multiLine", multiline)
           .option("quote", '"')
           .option("escape", '"')
