@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 
 from bazaar.session import checkpoint_root, configure, run_folder
 
+BATCH_ROWS = 2_000         # rows that reach a Python worker at once
 SLICE_BYTES = 2 << 20      # text handled at once inside a task
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings of the text jobs: small Arrow batches, as one text may be megabytes long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return configure(spark)
+
+
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A table of a source folder, with the session settings the jobs rely on."""
-    configure(spark)
+    prepare(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 

@@ -36,18 +36,17 @@ def within_one_edit(a: str, b: str) -> Column:
     the first ``j + o`` characters of ``a`` can match the first ``j`` of ``b``,
     for the band ``o`` = -1, 0, 1; each character of ``b`` updates both words.
     """
-    same = " | ".join(f"if(get(x, j + {o} - 1) <=> get(y, j - 1), {1 << (o + 1)}, 0)" for o in (-1, 0, 1))
+    match = " | ".join(f"if(get(t.x, j + {o} - 1) <=> get(t.y, j - 1), {1 << (o + 1)}, 0)" for o in (-1, 0, 1))
     return F.expr(f"""
       abs(char_length({a}) - char_length({b})) <= 1 and
-      aggregate(array(named_struct('x', split({a}, ''), 'y', split({b}, ''))), false, (found, t) ->
+      transform(array(struct(split({a}, '') as x, split({b}, '') as y)), t ->
         aggregate(
           if(char_length({b}) = 0, array(), sequence(1, char_length({b}))),
-          named_struct('x', t.x, 'y', t.y, 'r0', 2, 'r1', 6),
-          (s, j) -> transform(array(s), s1 -> transform(array(struct(s1.x as x, s1.y as y)), p ->
-              aggregate(array({same.replace('get(x', 'get(p.x').replace('get(y', 'get(p.y')}), s1, (z, m) ->
-                named_struct('x', z.x, 'y', z.y, 'r0', z.r0 & m,
-                             'r1', (z.r1 & m) | z.r0 | shiftright(z.r0, 1) | (shiftleft(z.r0 & m, 1) & 7))))[0])[0],
-          s -> (shiftright(s.r1, char_length({a}) - char_length({b}) + 1) & 1) = 1))""")
+          struct(2 as r0, 6 as r1),
+          (s, j) -> transform(array({match}), m -> struct(
+              s.r0 & m as r0,
+              (s.r1 & m) | s.r0 | shiftright(s.r0, 1) | (shiftleft(s.r0 & m, 1) & 7) as r1))[0],
+          s -> (shiftright(s.r1, char_length({a}) - char_length({b}) + 1) & 1) = 1))[0]""")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
