@@ -11,8 +11,10 @@ under its own two segments and probes the index of lines one character shorter
 with the substrings that the edit could leave aligned, so similar lines meet
 under one key.  Pairs under a key are verified with a banded bit-parallel edit
 automaton.  A key shared by more than ``HOT_LINES`` distinct lines (a template
-with changing fields) is not paired out: its lines are looked up under each
-one-character deletion instead, where every meeting is a link already.
+with changing fields) is not paired out: the piece that the key leaves open is
+cut again, and the lines meet under keys over all but one of the shorter pieces,
+until few share a key or a single character is open, where every meeting is a
+link already.
 
 Only hashes, ids and positions travel through the first shuffles; texts are
 fetched for candidate pairs alone.
@@ -20,13 +22,16 @@ fetched for candidate pairs alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm import common
 
 MIN_CHARS = 20
-HOT_LINES = 64
+HOT_LINES = 16
+CUTS = 8
 
 
 def within_one_edit(a: str, b: str) -> Column:
@@ -66,51 +71,81 @@ def _segment_keys() -> list[Column]:
         f"xxhash64({n} - 1, 1, substr(line, ({n} - 1) div 2 + 2))")]
 
 
-def _deletion_links(lines: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` of the given distinct lines, one edit apart, without forming pairs.
+def _met(keyed: DataFrame, name: str) -> DataFrame:
+    """Rows whose key ``k`` a line of the key's length shares with another line.
 
-    Lines of equal length that agree without their character ``i`` are linked;
-    so is a line with any line that becomes it by a deletion.  Few distinct
-    lines can share a deletion key, whatever the number of lines.
+    Adds ``lines``, the number of rows under the key, and ``least``, the
+    smallest line that has the key's length.
     """
-    n = "char_length(line)"
-    variants = lines.select("line_key", "line", F.explode(F.expr(f"sequence(0, {n})")).alias("i"))
-    rest = f"concat(left(line, i), substr(line, i + 2))"
-    keyed = variants.select("line_key", F.explode(F.expr(f"""
-        if(i = {n}, array(struct(true as whole, xxhash64({n}, -1, line) as k)),
-                    array(struct(true as whole, xxhash64({n}, i, {rest}) as k),
-                          struct(false as whole, xxhash64({n} - 1, -1, {rest}) as k)))""")).alias("v"))
-    return (keyed.selectExpr("line_key as a", "min(if(v.whole, line_key, null)) over (partition by v.k) as b")
-            .where("a <> b").distinct())
+    groups = keyed.groupBy("k").agg(F.count("*").alias("lines"), F.min(F.expr("if(own, line_key, null)")).alias("least")) \
+        .where("lines > 1 and least is not null")
+    return common.stored(keyed.join(groups, "k"), name)
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Candidate pairs of the keys with few lines, and the piece ``s`` to ``e`` that may differ."""
+    few = met.where(f"lines <= {HOT_LINES}")
+    return (few.where("own").select("k", F.col("line_key").alias("a"), "s", "e")
+            .join(few.select("k", F.col("line_key").alias("b"), "own"), "k")
+            .where("a < b or (a > b and not own)").select("a", "b", "s", "e"))
+
+
+def _narrowed(hot: DataFrame, texts: DataFrame) -> DataFrame:
+    """Lines under keys over all but a shorter piece: each piece that may differ is cut into ``CUTS``."""
+    return (hot.join(texts, "line_key")
+            .withColumn("cuts", F.expr(f"least({CUTS}, e - s)"))
+            .withColumn("i", F.explode(F.expr("sequence(0, cuts - 1)")))
+            .selectExpr("line_key", "line", "own", "s + (e - s) * i div cuts as s", "s + (e - s) * (i + 1) div cuts as e")
+            .selectExpr("line_key", "own", "cast(s as int) s", "cast(e as int) e",
+                        "xxhash64(char_length(line) - if(own, 0, 1), s, e, left(line, cast(s as int)), "
+                        "substr(line, cast(e as int) + if(own, 1, 2))) as k"))
+
+
+def _settled_links(single: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` of lines that agree in all but one character, without forming pairs.
+
+    Lines of one length are one replacement apart.  A longer line is linked
+    with the line that it becomes when one of its two spare characters goes.
+    """
+    replaced = single.where("own and line_key <> least").select(F.col("line_key").alias("a"), F.col("least").alias("b"))
+    whole = single.where("own").select(F.col("line_key").alias("b")).distinct()
+    shorter = (single.where("not own").join(texts, "line_key")
+               .select(F.col("line_key").alias("a"), F.explode(F.expr(
+                   "array(xxhash64(concat(left(line, s), substr(line, s + 2))), "
+                   "xxhash64(concat(left(line, s + 1), substr(line, s + 3))))")).alias("b")))
+    return replaced.union(shorter.join(whole, "b", "left_semi").select("a", "b")).distinct()
 
 
 def line_classes(docs: DataFrame) -> DataFrame:
     """``line_key`` and the first occurrence ``doc_id``, ``pos`` of the class of every repeated line."""
     keys = _segment_keys()
     distinct = common.stored(
-        _lines(docs).select("line_key", F.struct("doc_id", "pos").alias("at"),
+        _lines(docs).select("line_key", F.struct("doc_id", "pos").alias("at"), F.char_length("line").alias("size"),
                             *[k.alias(f"k{i}") for i, k in enumerate(keys)])
-        .groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("n"),
+        .groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.min("size").alias("size"),
                                  *[F.min(f"k{i}").alias(f"k{i}") for i in range(len(keys))]), "lines")
-    indexed = distinct.select("line_key", F.explode(F.expr(
-        "array(struct(k0 as k, true as own), struct(k1 as k, true as own), "
-        "struct(k2 as k, false as own), struct(k3 as k, false as own))")).alias("s")).select("line_key", "s.*")
-    groups = indexed.groupBy("k").agg(F.count("*").alias("lines"), F.count_if("own").alias("owners")) \
-        .where("lines > 1 and owners > 0")
-    met = common.stored(indexed.join(groups, "k").select("k", "line_key", "own", "lines"), "line_candidates")
-
-    few, hot = met.where(f"lines <= {HOT_LINES}"), met.where(f"lines > {HOT_LINES}")
-    pairs = common.stored(
-        few.where("own").select("k", F.col("line_key").alias("a"))
-        .join(few.select("k", F.col("line_key").alias("b"), "own"), "k")
-        .where("a < b or (a > b and not own)").select("a", "b").distinct(), "line_pairs")
-    wanted = common.stored(pairs.select(F.explode(F.array("a", "b")).alias("line_key"))
-                           .union(hot.select("line_key")).distinct(), "line_texts_wanted")
-    texts = common.stored(_lines(docs).join(wanted, "line_key").select("line_key", "line")
+    met = _met(distinct.select("line_key", F.explode(F.expr("""array(
+        struct(k0 as k, true as own, size div 2 as s, size as e), struct(k1 as k, true as own, 0L as s, size div 2 as e),
+        struct(k2 as k, false as own, (size - 1) div 2 as s, size - 1 as e),
+        struct(k3 as k, false as own, 0L as s, (size - 1) div 2 as e))""")).alias("v"))
+        .selectExpr("line_key", "v.own", "cast(v.s as int) s", "cast(v.e as int) e", "v.k"), "line_candidates")
+    texts = common.stored(_lines(docs).join(met.select("line_key").distinct(), "line_key").select("line_key", "line")
                           .groupBy("line_key").agg(F.min("line").alias("line")), "line_texts")
+
+    pairs, links = _pairs(met), []
+    hot = met.where(f"lines > {HOT_LINES}")
+    while not hot.isEmpty():
+        met = _met(_narrowed(hot.select("line_key", "own", "s", "e"), texts), "line_candidates")
+        pairs = pairs.union(_pairs(met))
+        links.append(_settled_links(met.where(f"lines > {HOT_LINES} and e - s = 1"), texts))
+        hot = met.where(f"lines > {HOT_LINES} and e - s > 1")
+    pairs = common.stored(pairs.groupBy("a", "b").agg(F.min_by(F.struct("s", "e"), F.expr("e - s")).alias("piece")), "line_pairs")
     near = (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+            .selectExpr("a", "b", "x", "y", "piece.s", "piece.e", "piece.e + char_length(y) - char_length(x) as f")
+            .where("left(x, s) = left(y, s) and substr(x, e + 1) = substr(y, f + 1)")
+            .selectExpr("a", "b", "substr(x, s + 1, e - s) as x", "substr(y, s + 1, f - s) as y")
             .where(within_one_edit("x", "y")).select("a", "b"))
-    links = near.union(_deletion_links(texts.join(hot.select("line_key").distinct(), "line_key")))
+    links = reduce(DataFrame.union, links, near)
     classes = common.components(links)
 
     named = distinct.join(classes, F.col("line_key") == F.col("node"), "left") \
