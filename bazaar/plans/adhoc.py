@@ -3,13 +3,16 @@
 Every raw table and every model of a :class:`~bazaar.plans.lake.Lake` is
 registered as a temporary view under its own name, so a caller's SQL is
 planned by Catalyst across all layers, with filters and column pruning
-reaching the Parquet scans.
+reaching the Parquet scans.  ``scd_customers`` is the address history of one
+run per landing day, and ``dim_customers`` holds its open versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.operators.scd2 import current_versions, replay_history
+from bazaar.plans.customers import FIRST_RUN_DAY
 from bazaar.plans.lake import Lake
 from bazaar.sources.raw import RAW_TABLES, SEED_TABLE
 
@@ -40,7 +43,10 @@ def register_views(lake: Lake) -> list[str]:
     for m in MODELS:
         getattr(lake, m).createOrReplaceTempView(m)
         names.append(m)
-    return names
+    history = replay_history(lake.raw("raw_customers"), FIRST_RUN_DAY)
+    history.createOrReplaceTempView("scd_customers")
+    current_versions(history).createOrReplaceTempView("dim_customers")
+    return [*names, "scd_customers", "dim_customers"]
 
 
 def run_sql(spark: SparkSession, source_dir: str, sql: str) -> DataFrame:

@@ -59,12 +59,21 @@ def build_order_fact(stg_orders: DataFrame, items_agg: DataFrame, payments_agg:
     )
 
 
-def order_measures(stg_orders: DataFrame, items_agg: DataFrame) -> DataFrame:
-    """Status, times, GMV, item count, lateness and delivery days per staged order."""
+def buyer_measures(stg_orders: DataFrame, items_agg: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """The order measures with the buyer's person and state."""
+    buyers = stg_customers.select("customer_id", "customer_unique_id", "customer_state")
+    return order_measures(stg_orders, items_agg, "customer_id").join(buyers, "customer_id", "left").drop("customer_id")
+
+
+def order_measures(stg_orders: DataFrame, items_agg: DataFrame, *more: str) -> DataFrame:
+    """Status, times, GMV, item count, lateness and delivery days per staged order.
+
+    ``more`` names further columns of the staged orders to keep.
+    """
     items = items_agg.select("order_id", "item_count", "total_order_value")
     j = stg_orders.join(items, "order_id", "left")
     return j.select(
-        "order_id", "order_status", "order_purchase_timestamp",
+        "order_id", *more, "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
         order_gmv("order_status", "total_order_value").alias("gmv"),
         F.coalesce("item_count", F.lit(0).cast("bigint")).alias("item_count"),

@@ -130,6 +130,11 @@ class Lake:
         """
         return facts.order_measures(self.stg_orders, self.int_order_items_agg)
 
+    @cached_property
+    def buyer_measures(self) -> DataFrame:
+        """The order measures with the buyer's person and state, for reports on buyers."""
+        return facts.buyer_measures(self.stg_orders, self.int_order_items_agg, self.stg_customers)
+
     @cached_property
     def mart_monthly_gmv(self) -> DataFrame:
         return mart.monthly_report(self.order_measures)

@@ -71,7 +71,7 @@ def top_sellers_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def state_monthly_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and GMV per buyer state and month."""
-    f = Lake(spark, source_dir).fct_orders
+    f = Lake(spark, source_dir).buyer_measures
     return f.groupBy("customer_state",
                      year_month("order_purchase_timestamp").alias("year_month")).agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("gmv").alias("gmv"))
@@ -109,7 +109,7 @@ def _person_orders(fct_orders: DataFrame) -> DataFrame:
 
 def repeat_buyer_rate_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each month's buyers whose first purchase month is earlier."""
-    f = _person_orders(Lake(spark, source_dir).fct_orders)
+    f = _person_orders(Lake(spark, source_dir).buyer_measures)
     months = f.select("customer_unique_id",
                       year_month("order_purchase_timestamp").alias("year_month")).distinct()
     first = months.groupBy("customer_unique_id").agg(F.min("year_month").alias("first_month"))
@@ -123,7 +123,7 @@ def repeat_buyer_rate_monthly(spark: SparkSession, source_dir: str) -> DataFrame
 
 def delivery_days_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery-time statistics and late orders per buyer state."""
-    f = Lake(spark, source_dir).fct_orders.where(F.col("delivery_days").isNotNull())
+    f = Lake(spark, source_dir).buyer_measures.where(F.col("delivery_days").isNotNull())
     return f.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.avg(F.col("delivery_days").cast("double")).alias("avg_days"),
@@ -141,7 +141,7 @@ def order_status_monthly_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per person: orders, first and last purchase, GMV and states."""
-    f = Lake(spark, source_dir).fct_orders.where(F.col("customer_unique_id").isNotNull())
+    f = Lake(spark, source_dir).buyer_measures.where(F.col("customer_unique_id").isNotNull())
     return f.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.min("order_purchase_timestamp").alias("first_purchase"),
@@ -159,7 +159,7 @@ def customer_segments_ntile(spark: SparkSession, source_dir: str) -> DataFrame:
     (one row per partition) gives every partition its offset, and the tile
     follows from the global row number exactly as ``ntile(4)`` defines it.
     """
-    f = Lake(spark, source_dir).fct_orders.where(F.col("customer_unique_id").isNotNull())
+    f = Lake(spark, source_dir).buyer_measures.where(F.col("customer_unique_id").isNotNull())
     persons = f.groupBy("customer_unique_id").agg(
         F.sum("gmv").alias("total_gmv"), F.count(F.lit(1)).alias("order_count"))
     ranked = global_row_number(persons, [F.col("total_gmv").desc_nulls_last(),
@@ -207,7 +207,7 @@ def global_row_number(df: DataFrame, order, out: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons of each first-purchase month active in each later month."""
-    f = _person_orders(Lake(spark, source_dir).fct_orders)
+    f = _person_orders(Lake(spark, source_dir).buyer_measures)
     months = f.select("customer_unique_id",
                       F.date_trunc("month", "order_purchase_timestamp").alias("m")).distinct()
     first = months.groupBy("customer_unique_id").agg(F.min("m").alias("cohort"))
@@ -240,7 +240,7 @@ def late_rate_by_seller_state(spark: SparkSession, source_dir: str) -> DataFrame
     pairs = (lake.fct_order_items.select("order_id", "seller_id")
              .join(lake.dim_sellers.select("seller_id", "seller_state"), "seller_id", "left")
              .select("order_id", "seller_state").distinct())
-    flags = lake.fct_orders.where(F.col("is_late_delivery").isNotNull()) \
+    flags = lake.order_measures.where(F.col("is_late_delivery").isNotNull()) \
         .select("order_id", "is_late_delivery")
     j = pairs.join(flags, "order_id")
     agg = j.groupBy("seller_state").agg(

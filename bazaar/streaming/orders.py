@@ -138,7 +138,7 @@ def _latest_version(spark: SparkSession, folder: str, before: int):
 
 
 def stream_monthly_counts(spark: SparkSession, arriving: str, counts_dir: str,
-                          checkpoint: str) -> DataFrame:
+                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Monthly order and cancellation counts over current rows, kept up to date per batch.
 
     The counts table is one row per month; batch ``b`` writes version
@@ -157,7 +157,7 @@ def stream_monthly_counts(spark: SparkSession, arriving: str, counts_dir: str,
         merged.coalesce(1).write.mode("overwrite").parquet(
             os.path.join(counts_dir, f"v={batch_id}"))
 
-    _run(current_row_changes(order_stream(spark, arriving)).writeStream
+    _run(current_row_changes(order_stream(spark, arriving, files_per_batch)).writeStream
          .outputMode("update").foreachBatch(batch_fn), checkpoint)
     last = _latest_version(spark, counts_dir, 1 << 62)
     return spark.read.schema(schema).parquet(os.path.join(counts_dir, f"v={last}"))
@@ -178,7 +178,8 @@ def fact_for_orders(current: DataFrame, order_ids: DataFrame, children: dict) ->
 
 
 def stream_order_fact(spark: SparkSession, arriving: str, children: dict, fact_path: str,
-                      fact_schema: T.StructType, checkpoint: str, work_dir: str) -> DataFrame:
+                      fact_schema: T.StructType, checkpoint: str, work_dir: str,
+                      files_per_batch: int = 1) -> DataFrame:
     """Keep the order fact current from the stream, upserting changed orders by order_id.
 
     Each batch carries only the orders whose current row changed (from the
@@ -192,9 +193,9 @@ def stream_order_fact(spark: SparkSession, arriving: str, children: dict, fact_p
         stored = materialize(spark, delta, fact_schema, os.path.join(wd, "delta"))
         reject_duplicate_keys(stored, ["order_id"])
         merge_partitions(spark, fact_path, fact_schema, stored, ["order_id"], MONTH_COL,
-                         F.date_format("order_purchase_timestamp", "yyyy-MM"), wd)
+                         F.date_format("order_purchase_timestamp", "yyyy-MM"))
 
-    _run(current_row_changes(order_stream(spark, arriving)).writeStream
+    _run(current_row_changes(order_stream(spark, arriving, files_per_batch)).writeStream
          .outputMode("update").foreachBatch(batch_fn), checkpoint)
     return read_by_month(spark, fact_path, fact_schema).drop(MONTH_COL)
 
@@ -218,9 +219,9 @@ def freshness_by_day(per_day: DataFrame, warn_hours: int = 36, error_hours: int
 
 
 def stream_freshness(spark: SparkSession, arriving: str, report_path: str,
-                     checkpoint: str) -> DataFrame:
+                     checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Newest purchase per landed day kept in the state store; report after each batch."""
-    per_day = order_stream(spark, arriving).groupBy(INGESTION_DATE).agg(
+    per_day = order_stream(spark, arriving, files_per_batch).groupBy(INGESTION_DATE).agg(
         F.max(strict_timestamp("order_purchase_timestamp")).alias("day_newest"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:

@@ -103,6 +103,48 @@ def test_upsert_moves_key_and_rejects_duplicates(spark):
         assert spark.read.schema(base.schema).parquet(path).count() == 3
 
 
+def test_stopped_merge_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from bazaar.sources import files
+    path, work = str(tmp_path / "fact"), str(tmp_path / "work")
+    base = fact_rows(spark, [("o1", dt.datetime(2017, 1, 5), 1), ("o2", dt.datetime(2017, 1, 6), 2)])
+    write_by_month(base, path, "order_purchase_timestamp", ["order_id"])
+    rename = files.rename
+
+    def stop_after_first(*args):
+        rename(*args)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(files, "rename", stop_after_first)
+    delta = fact_rows(spark, [("o1", dt.datetime(2017, 1, 5), 10)])
+    with pytest.raises(OSError):
+        upsert_by_month(spark, path, base.schema, delta, ["order_id"], "order_purchase_timestamp", work)
+    monkeypatch.setattr(files, "rename", rename)
+    more = fact_rows(spark, [("o3", dt.datetime(2017, 2, 5), 3)])
+    upsert_by_month(spark, path, base.schema, more, ["order_id"], "order_purchase_timestamp", work)
+    got = {r["order_id"]: int(r["gmv"]) for r in spark.read.schema(base.schema).parquet(path).collect()}
+    assert got == {"o1": 10, "o2": 2, "o3": 3}
+
+
+def test_replay_starts_on_the_first_landing_day(spark, tmp_path):
+    columns = raw_schema("raw_customers").fieldNames()
+    rows = [{"customer_id": i, "customer_unique_id": "u", "customer_state": s, INGESTION_DATE: d}
+            for i, s, d in (("c2", "SP", "2016-09-01"), ("c1", "RJ", "2016-09-10"), ("c0", "MG", "2016-09-12"))]
+    landed = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], raw_schema("raw_customers"))
+    got = rows_of(replay_history(landed, FIRST_RUN_DAY), HISTORY_COLS)
+    assert len(got) == 2 and got == rows_of(replay_by_day(spark, landed, str(tmp_path)), HISTORY_COLS)
+    assert replay_history(landed, "2017-01-01").count() == 0
+
+
+def test_sql_joins_facts_to_the_customer_dimension(spark, data_dir):
+    from bazaar.plans.adhoc import run_sql
+    got = run_sql(spark, os.path.join(data_dir, "sf0.001"), """
+        select count(*) n, count(d.customer_unique_id) known from fct_orders f
+        left join dim_customers d on f.customer_unique_id = d.customer_unique_id""").first()
+    assert got.n == Lake(spark, os.path.join(data_dir, "sf0.001")).stg_orders.count() and 0 < got.known <= got.n
+
+
 def test_month_range_read_equals_filter(spark, data_dir):
     fact = Lake(spark, os.path.join(data_dir, "sf0.01")).fct_orders
     with tempfile.TemporaryDirectory() as tmp:
