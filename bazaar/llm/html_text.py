@@ -3,11 +3,13 @@
 A page's text falls into blocks, each under the path of tags from the root.
 Text length and punctuation are summed per distinct path: article paragraphs
 share a path rich in both, menus and notices sit under paths of many short,
-unpunctuated pieces.  The two ratios are smoothed along the path and fused, the
-blocks weighted with them, and the narrowest element that holds most of the
-weight is the article.  Its blocks stay in page order, short ones too; parts
-that name themselves menus, forms, adverts, comments and the like are left out
-beforehand, and paths that consist of links alone afterwards.
+unpunctuated pieces.  The two ratios are fused and smoothed along the path.
+Paths that score at least the standard deviation over the page's blocks are
+content, and the element around all content and its title is the article; where
+the page marks its content with ``article`` or ``main``, that whole element is.
+Its blocks stay in page order, short ones too; parts that name themselves menus,
+forms, adverts, comments and the like are left out beforehand, and so are paths
+that consist of links alone.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from statistics import pstdev
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,6 @@ from pyspark.sql import functions as F
 
 from bazaar.llm import common
 
-HELD = 0.7                    # share of the weight that the article's element must hold
 LINKED = 0.8                  # share of linked text from which a path without punctuation is a menu
 
 MARKUP = re.compile(
@@ -31,6 +33,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
+HEADING = re.compile(r"h[1-6]")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -47,10 +50,10 @@ LEFT_OUT_NAMES = set(
 
 
 class _Element:
-    __slots__ = ("tag", "up", "path", "out", "weight", "linked")
+    __slots__ = ("tag", "up", "path", "out", "linked")
 
     def __init__(self, tag: str, up: _Element | None, out: bool, linked: bool):
-        self.tag, self.up, self.out, self.linked, self.weight = tag, up, out, linked, 0.0
+        self.tag, self.up, self.out, self.linked = tag, up, out, linked
         own = () if tag in INLINE else (tag,)
         self.path = (up.path if up else ()) + own
 
@@ -116,11 +119,14 @@ def blocks(page: str) -> list[tuple[_Element, str, int]]:
     return found
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page: blocks joined by an empty line; empty if there is none."""
-    found = blocks(page or "")
-    if not found:
-        return ""
+def _within(element: _Element | None, outer: _Element) -> bool:
+    while element and element is not outer:
+        element = element.up
+    return element is not None
+
+
+def _scores(found: list[tuple[_Element, str, int]]) -> dict[tuple, float]:
+    """Fused and smoothed ratio per path; paths that are menus of links are left out."""
     length, marks, links, count = (defaultdict(float) for _ in range(4))
     for element, text, linked in found:
         path = element.path
@@ -129,31 +135,40 @@ def main_text(page: str | None) -> str:
         links[path] += linked
         count[path] += 1
     ratio = {p: (length[p] / count[p] * (1 + marks[p]) / count[p]) ** 0.5 for p in count}
-    smooth = {p: (2 * r + ratio.get(p[:-1], r)) / 3 for p, r in ratio.items()}
-    menus = {p for p in count if links[p] >= LINKED * length[p] and marks[p] < count[p] and count[p] > 1}
-    total = 0.0
-    for element, text, _ in found:
-        if element.path not in menus:
-            weight = smooth[element.path] * len(text)
-            total += weight
-            while element:
-                element.weight += weight
-                element = element.up
-    article, seen = None, set()
-    for element, _, _ in found:
-        while element and id(element) not in seen:
-            seen.add(id(element))
-            holds = element.weight >= HELD * total and element.tag not in ENDED_BY_SAME and not re.match(r"h\d", element.tag)
-            if holds and (article is None or len(element.path) > len(article.path)):
-                article = element
-            element = element.up
-
-    def inside(element: _Element | None) -> bool:
-        while element and element is not article:
-            element = element.up
-        return element is not None
-
-    return "\n\n".join(text for element, text, _ in found if element.path not in menus and inside(element))
+    return {p: (2 * r + ratio.get(p[:-1], r)) / 3 for p, r in ratio.items()
+            if not (links[p] >= LINKED * length[p] and marks[p] < count[p] and count[p] > 1)}
+
+
+def _article(found: list[tuple[_Element, str, int]], score: dict[tuple, float]) -> _Element:
+    """The element around all content, whole ``article`` or ``main`` elements where the page has them."""
+    threshold = pstdev(score[element.path] for element, _, _ in found)
+    content = [n for n, (element, _, _) in enumerate(found) if score[element.path] >= threshold]
+    marked = [n for n in content if {"article", "main"} & set(found[n][0].path)]
+    weight = {n: score[found[n][0].path] * len(found[n][1]) for n in content}
+    if 2 * sum(weight[n] for n in marked) > sum(weight.values()):
+        content = marked
+    else:
+        titles = [n for n in range(content[0]) if HEADING.fullmatch(found[n][0].tag)]
+        content = titles[-1:] + content
+    around = found[content[0]][0]
+    for n in content:
+        while not _within(found[n][0], around):
+            around = around.up
+    outer = around
+    while outer and outer.tag not in ("article", "main"):
+        outer = outer.up
+    return outer or around
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page: blocks joined by an empty line; empty if there is none."""
+    found = blocks(page or "")
+    score = _scores(found)
+    found = [block for block in found if block[0].path in score]
+    if not found:
+        return ""
+    article = _article(found, score)
+    return "\n\n".join(text for element, text, _ in found if _within(element, article))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -84,6 +84,21 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: bool(r.text) for r in extract_text(pages).collect()} == {1: True, 2: False, 3: False, 4: False}
 
 
+LONG = "<p>A long paragraph of the article, with commas, and more than one sentence. Here is the second one.</p>" * 5
+
+
+@pytest.mark.parametrize("page,parts", [
+    (f"<article><h1>Title</h1><p>Lead.</p><div class=body>{LONG}</div></article>", ["Title", "Lead."]),
+    (f"<div class=post><h1>Title</h1><p>Lead.</p><div class=body>{LONG}</div></div>", ["Title", "Lead."]),
+    (f"<article><section>{LONG}</section><section><p>Short end.</p></section></article>", ["Short end."]),
+    (f"<div><section>{LONG}</section><section><p>Short end.</p></section></div>", ["Short end."]),
+    (f"<main><article>{LONG}</article><article><p>Second one.</p></article></main>", ["Second one."]),
+])
+def test_main_text_keeps_the_whole_article(page, parts):
+    texts = main_text(f"<body><div>Site</div>{page}<div>Imprint</div></body>").split("\n\n")
+    assert set(parts) < set(texts) and len(texts) == 5 * page.count(LONG) + len(parts)
+
+
 def test_budgets_flow_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "en", "x", 100), ("a", "en", "y", 1000), ("a", "de", "z", 50), ("b", "en", "q", 10)],
                                    "domain string, lang string, source string, tokens long")
