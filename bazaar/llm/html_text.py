@@ -8,8 +8,8 @@ Paths that score at least the standard deviation over the page's blocks are
 content, and the element around all content and its title is the article; where
 the page marks its content with ``article`` or ``main``, that whole element is.
 Its blocks stay in page order, short ones too; parts that name themselves menus,
-forms, adverts, comments and the like are left out beforehand, and so are paths
-that consist of links alone.
+forms, adverts, comments and the like are left out beforehand, unless they hold
+most of the page, and so are paths that consist of links alone.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
              "strong sub sup time tt u var wbr img".split())
 ENDED_BY_BLOCK = {"p"}
 ENDED_BY_SAME = set("li dt dd option tr td th p".split())
-LEFT_OUT = set("nav footer aside form button select option dialog menu head".split())
-# Words in class, id or role that mark parts beside the article.
+LEFT_OUT = set("nav footer aside button select option dialog menu head".split())
+# Words in class, id or role that mark parts beside the article, or wrappers that merely mention such parts.
 LEFT_OUT_NAMES = set(
     "ad ads adv advert advertisement banner sponsor sponsored promo promotion cookie cookies consent gdpr notice alert "
     "popup modal overlay newsletter subscribe signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar "
@@ -50,26 +50,28 @@ LEFT_OUT_NAMES = set(
 
 
 class _Element:
-    __slots__ = ("tag", "up", "path", "out", "linked")
+    __slots__ = ("tag", "up", "path", "out", "named", "linked", "weight")
 
-    def __init__(self, tag: str, up: _Element | None, out: bool, linked: bool):
-        self.tag, self.up, self.out, self.linked = tag, up, out, linked
+    def __init__(self, tag: str, up: _Element | None, out: bool, named: bool, linked: bool):
+        self.tag, self.up, self.out, self.named, self.linked, self.weight = tag, up, out, named, linked, 0.0
         own = () if tag in INLINE else (tag,)
         self.path = (up.path if up else ()) + own
 
 
-def _beside(tag: str, attributes: str, up: _Element) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not {"article", "main"} & set(up.path):
-        return True
+def _beside(tag: str, up: _Element) -> bool:
+    return tag in LEFT_OUT or tag == "header" and not {"article", "main"} & set(up.path)
+
+
+def _named_beside(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "main", "article"):
         return False
-    return any(word in LEFT_OUT_NAMES for value in ATTRIBUTE.findall(attributes)
+    return tag == "form" or any(word in LEFT_OUT_NAMES for value in ATTRIBUTE.findall(attributes)
                for word in re.split(r"[^a-z]+", value.lower()))
 
 
 def blocks(page: str) -> list[tuple[_Element, str, int]]:
     """Text blocks of a page in order: their element, text, and number of linked characters."""
-    root = _Element("", None, False, False)
+    root = _Element("", None, False, False, False)
     at, found, pieces, linked = root, [], [], 0
 
     def end_block(element: _Element) -> None:
@@ -113,16 +115,22 @@ def blocks(page: str) -> list[tuple[_Element, str, int]]:
                     if here.tag in ends:
                         at = here.up
                     here = here.up
-            at = _Element(tag, at, at.out or _beside(tag, m[4], at), at.linked or tag == "a")
+            named = _named_beside(tag, m[4])
+            out = at.out or _beside(tag, at) or named and tag in INLINE
+            at = _Element(tag, at, out, named, at.linked or tag == "a")
     text(page[done:])
     end_block(at)
     return found
 
 
-def _within(element: _Element | None, outer: _Element) -> bool:
-    while element and element is not outer:
+def _upward(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
         element = element.up
-    return element is not None
+
+
+def _within(element: _Element, outer: _Element) -> bool:
+    return any(up is outer for up in _upward(element))
 
 
 def _scores(found: list[tuple[_Element, str, int]]) -> dict[tuple, float]:
@@ -139,6 +147,29 @@ def _scores(found: list[tuple[_Element, str, int]]) -> dict[tuple, float]:
             if not (links[p] >= LINKED * length[p] and marks[p] < count[p] and count[p] > 1)}
 
 
+def _without_named_parts(found: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """Blocks outside the parts whose names set them beside the article.
+
+    A named element that holds most of the page's weight is a wrapper and stays,
+    unless an ``article`` or ``main`` element stands outside it and none inside:
+    then it is a long thread of comments or the like.
+    """
+    if not any(up.named for element, _, _ in found for up in _upward(element)):
+        return found
+    score, total = _scores(found), 0.0
+    for element, text, _ in found:
+        weight = score.get(element.path, 0.0) * len(text)
+        total += weight
+        for up in _upward(element):
+            up.weight += weight
+    heavy = {up for element, _, _ in found for up in _upward(element) if up.named and 2 * up.weight > total}
+    light = [block for block in found if not any(up.named and up not in heavy for up in _upward(block[0]))]
+    marked = {up for element, _, _ in light for up in _upward(element) if up.tag in ("article", "main")}
+    threads = {part for part in heavy if not any(_within(m, part) for m in marked)
+               and any(not _within(part, m) for m in marked)}
+    return [block for block in light if threads.isdisjoint(_upward(block[0]))]
+
+
 def _article(found: list[tuple[_Element, str, int]], score: dict[tuple, float]) -> _Element:
     """The element around all content, whole ``article`` or ``main`` elements where the page has them."""
     threshold = pstdev(score[element.path] for element, _, _ in found)
@@ -162,7 +193,7 @@ def _article(found: list[tuple[_Element, str, int]], score: dict[tuple, float])
 
 def main_text(page: str | None) -> str:
     """The article of a page: blocks joined by an empty line; empty if there is none."""
-    found = blocks(page or "")
+    found = _without_named_parts(blocks(page or ""))
     score = _scores(found)
     found = [block for block in found if block[0].path in score]
     if not found:

@@ -79,6 +79,7 @@ def test_main_text_of_pages(spark):
             '<p><b>More &lt;b&gt;.<br>Yes.</b></p><script>var t="</p>";</script><form><p>Mail?</p></form></div>'
             '<div class="comments"><p>First! Great, post.</p></div><footer>&copy; x</footer>')
     assert main_text(page) == "A title\n\nLong text, with commas.\n\nMore <b>. Yes."
+    assert main_text("<p>Some text.<span class=share>Share</span></p>") == "Some text."
     assert main_text("plain") == "plain" and main_text("<p>a<p>b") == "a\n\nb"
     pages = spark.createDataFrame([(1, page, "u"), (2, None, "u"), (3, "", None), (4, "<nav>x</nav>", "u")], "page_id long, html string, url string")
     assert {r.page_id: bool(r.text) for r in extract_text(pages).collect()} == {1: True, 2: False, 3: False, 4: False}
@@ -99,6 +100,19 @@ def test_main_text_keeps_the_whole_article(page, parts):
     assert set(parts) < set(texts) and len(texts) == 5 * page.count(LONG) + len(parts)
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div id='page' class='no-comments'", "form action=x"])
+def test_main_text_keeps_wrappers_that_mention_side_parts(wrapper):
+    side = "<div class=sidebar><p>Other news, in short.</p></div><div class=comments><p>First! Great, post.</p></div>"
+    page = f"<body><div class=banner>Buy now.</div><{wrapper}><h1>Title</h1>{LONG}{side}</{wrapper.split()[0]}></body>"
+    texts = main_text(page).split("\n\n")
+    assert texts[0] == "Title" and len(texts) == 6 and len(set(texts)) == 2
+
+
+def test_main_text_leaves_out_comments_longer_than_the_article():
+    page = f"<article><h1>Title</h1><p>A short article, complete.</p></article><div class=comments>{LONG}</div>"
+    assert main_text(page) == "Title\n\nA short article, complete."
+
+
 def test_budgets_flow_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "en", "x", 100), ("a", "en", "y", 1000), ("a", "de", "z", 50), ("b", "en", "q", 10)],
                                    "domain string, lang string, source string, tokens long")
