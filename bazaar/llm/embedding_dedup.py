@@ -7,7 +7,9 @@ cosine is then computed exactly.  A pair is looked at once, in the list of the
 smallest pivot it shares.
 
 The number of pivots grows with the square root of the number of vectors, so
-lists do too.  Equal vectors are one class from the start, and lists longer
+lists do too.  Pivots keep twice the link angle apart: a dense group of near
+copies then has a pivot or two of its own, which all its members share, instead
+of many about equally near ones of which each member names others.  Equal vectors are one class from the start, and lists longer
 than ``LIST_ROWS`` are dealt to pairs of blocks.  Tasks return one row per
 vector, its link count and one link that keeps the components whole, never the
 pairs.
@@ -47,6 +49,15 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread(pivots: np.ndarray, similarity: float) -> np.ndarray:
+    """The pivots that are more than twice the angle of ``similarity`` from every earlier one kept."""
+    closest, free = max(2 * similarity ** 2 - 1, 0.5), np.ones(len(pivots), bool)
+    for i in range(len(pivots)):
+        if free[i]:
+            free[i + 1:] &= pivots[i + 1:] @ pivots[i] < closest
+    return pivots[free]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     k = min(PREFIX, len(pivots))
     closeness = vectors @ pivots.T
@@ -103,8 +114,8 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
     wanted = min(MAX_PIVOTS, max(PREFIX * 4, int(2 * total ** 0.5)))
     drawn = [r.v for r in classes.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(wanted).select("v").collect()]
     width = max(map(len, drawn), default=1)
-    pivots = spark.sparkContext.broadcast(
-        _unit(np.array([p + [0.0] * (width - len(p)) for p in drawn])) if drawn else np.zeros((1, 1)))
+    chosen = spread(_unit(np.array([p + [0.0] * (width - len(p)) for p in drawn])), similarity) if drawn else np.zeros((1, 1))
+    pivots = spark.sparkContext.broadcast(chosen)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +145,7 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
              .select("label", "length", "pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      "id", "n", "own", "v", "near"))
     found = common.stored(dealt.groupBy("label", "length", "pivot", "i", "j").applyInArrow(
-        _links(similarity, min(SHARED, len(drawn))), "a long, b long, links long"), "vector_links")
+        _links(similarity, min(SHARED, len(chosen))), "a long, b long, links long"), "vector_links")
     joined = common.components(found.select("a", "b"))
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
     named = (classes.join(counts, F.col("id") == F.col("a"), "left").join(joined, F.col("id") == F.col("node"), "left")

@@ -180,6 +180,17 @@ def test_vector_links_equal_brute_force(spark):
     assert link_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+@pytest.mark.parametrize("noise", [0.1, 0.3])
+def test_all_links_of_a_large_group_of_near_copies(spark, noise):
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(3000, 64))
+    rows[:1000] = rows[0] + noise * rng.normal(size=(1000, 64))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(rows)], "vec_id long, label int, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in link_vectors(df).collect()} == dict(enumerate(links.tolist()))
+
+
 def test_top_products_equal_brute_force(spark):
     rows = vectors()
     schema = "vec_id long, label int, embedding array<double>"
