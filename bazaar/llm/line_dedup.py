@@ -3,7 +3,8 @@
 Lines of at least ``MIN_CHARS`` characters that are equal, or one edit
 (a character inserted, deleted or replaced) apart, form classes; classes join
 over shared lines.  Only a class's first line in (doc_id, position) order
-stays.  Shorter lines carry too little text to call a copy and always stay.
+stays.  One edit changes too much of a shorter line to call it a copy, so these
+form classes of equal lines only.  Blank short lines part paragraphs and stay.
 
 Candidate search: with one edit allowed, a line is cut into two segments, and
 the line or its counterpart keeps one of them unchanged.  Every line is indexed
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm import common
 
-MIN_CHARS = 20
+MIN_CHARS = 20                # length from which lines one edit apart are copies
 HOT_LINES = 16
 CUTS = 8
 
@@ -57,7 +58,7 @@ def within_one_edit(a: str, b: str) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.where("doc_id is not null and text is not null")
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .where(F.char_length("line") >= MIN_CHARS)
+            .where((F.char_length("line") >= MIN_CHARS) | F.col("line").rlike(r"\S"))
             .withColumn("line_key", F.xxhash64("line")))
 
 
@@ -124,7 +125,7 @@ def line_classes(docs: DataFrame) -> DataFrame:
                             *[k.alias(f"k{i}") for i, k in enumerate(keys)])
         .groupBy("line_key").agg(F.min("at").alias("at"), F.count("*").alias("n"), F.min("size").alias("size"),
                                  *[F.min(f"k{i}").alias(f"k{i}") for i in range(len(keys))]), "lines")
-    met = _met(distinct.select("line_key", F.explode(F.expr("""array(
+    met = _met(distinct.where(f"size >= {MIN_CHARS}").select("line_key", F.explode(F.expr("""array(
         struct(k0 as k, true as own, size div 2 as s, size as e), struct(k1 as k, true as own, 0L as s, size div 2 as e),
         struct(k2 as k, false as own, (size - 1) div 2 as s, size - 1 as e),
         struct(k3 as k, false as own, 0L as s, (size - 1) div 2 as e))""")).alias("v"))

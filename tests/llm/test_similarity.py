@@ -93,14 +93,14 @@ def test_line_dedup_equals_brute_force(spark):
     places = {}
     for i, text in rows:
         for p, line in enumerate((text or "").split("\n")):
-            if i is not None and len(line) >= MIN_CHARS:
+            if i is not None and (len(line) >= MIN_CHARS or line.strip()):
                 places.setdefault(line, set()).add((i, p))
     lines, groups, first = sorted(places, key=len), Groups(), {}
     for n, a in enumerate(lines):
         for b in lines[n:]:
             if len(b) - len(a) > 1:
                 break
-            if a != b and edits(a, b) <= 1:
+            if a != b and len(a) >= MIN_CHARS and edits(a, b) <= 1:
                 groups.join(a, b)
     for line in lines:
         root = groups.root(line)
@@ -116,6 +116,12 @@ def test_line_dedup_equals_brute_force(spark):
     assert drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_repeated_short_lines_go_and_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nRead on"), (2, "Read more\n\nRead in"), (3, "Read more\n \t\n")], DOCS)
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: ("Read more\n\nRead on", 0), 2: ("\nRead in", 1), 3: (" \t\n", 1)}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = [r for r in corpus() if r != corpus()[7]]
     rows += [(500, "x" * 300), (501, "x" * 120 + "y"), (502, "é" * 60)]
