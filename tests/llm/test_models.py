@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -144,3 +145,15 @@ def test_pipeline_keeps_the_columns_of_documents(spark, data_dir):
         kept = stage(spark, docs, source)
         assert kept.columns == docs.columns and kept.count() > 0, name
         docs = kept
+
+
+def test_pipeline_decodes_what_it_encodes(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    real = tokenizers.Tokenizer.from_file(bpe.default_tokenizer())
+    texts = dict(enumerate(text for _, text in corpus() if text))
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for r in corpus_pipeline.encoded(spark, docs, "").collect():
+        ids = real.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids
+        assert r.decoded_sha256 == hashlib.sha256(real.decode(ids, skip_special_tokens=False).encode()).hexdigest()
