@@ -18,7 +18,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -164,8 +164,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _tables(rows: Iterator[tuple], names: list[str], types: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
     """Rows as record batches of a bounded number of rows."""
-    rows = iter(rows)
-    while part := [row for row, _ in zip(rows, range(1000))]:
+    while part := list(islice(rows, 1000)):
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names=names)
 
 

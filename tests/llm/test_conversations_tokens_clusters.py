@@ -72,10 +72,11 @@ def test_conversations_are_repaired(spark):
 
 
 def test_one_conversation_with_most_messages(spark):
-    rows = [(7, i, "user" if i % 2 == 0 else "assistant", f"Message {i}.", "", 0) for i in range(6000)] + [(8, 0, "user", "Alone.", "", 0)]
+    rows = [(7, i, "user" if i % 2 == 0 else "assistant", f"Message {i}.", "", 0) for i in range(6000)] \
+        + [(i, 0, "user", "Alone.", "", 0) for i in range(8, 15_000)]
     got = {r.conv_id: r for r in repair(spark.createDataFrame(rows, MESSAGES)).collect()}
-    assert got[7].cost == 0 and got[7].repaired_sha256 == sha("\n".join(f"{r[2]}:{r[3]}" for r in rows[:-1]))
-    assert got[8].audit == "KI"
+    assert got[7].cost == 0 and got[7].repaired_sha256 == sha("\n".join(f"{r[2]}:{r[3]}" for r in rows[:6000]))
+    assert len(got) == 14_993 and all(got[i].audit == "KI" for i in range(8, 15_000))
 
 
 def test_segments_decode_whole_and_from_any_block():
