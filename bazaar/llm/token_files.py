@@ -127,8 +127,12 @@ def unpack(segment: dict, first: int = 0, last: int | None = None) -> np.ndarray
 # A byte-level tokenizer always starts a new piece at a single space or line
 # break that a visible character follows.  "<" is left out, as it may start a
 # special token, which takes part of the white space before it away.
-CUT = re.compile("(?=[ \n][!-;=-~¡-ᙿ])")
-MEMO_PIECES = 300_000
+VISIBLE = "[!-;=-~\u00a1-\u167f]"
+CUT = re.compile(f"(?=[ \n]{VISIBLE})")
+ROUGH = re.compile(f"[ \n](?!{VISIBLE})")
+MEMO_PIECES = 600_000      # pieces in each half of the memo
+LONG_PIECE = 200
+TEXT_BYTES = 6 << 20       # texts encoded at once
 
 
 class PieceEncoder:
@@ -145,36 +149,50 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"       # Spark runs one task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():                  # one character stands for one byte
             self.widths[i] = len(token)
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def alone(self, pieces: list[str]) -> list[bytes]:
+    def alone(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @staticmethod
+    def cut(text: str) -> list[str]:
+        """The first piece as it is, then the others; of those, one without a line break in front had a space there."""
+        if ROUGH.search(text):
+            first, *others = CUT.split(text)
+            return [first, *(p[1:] if p[0] == " " else p for p in others)]
+        return text.replace("\n", " \n").split(" ")
 
     def learn(self, pieces: set[str]) -> None:
-        if len(self.memo) > MEMO_PIECES:
-            self.memo = {}
-        fresh = [p for p in pieces if p not in self.memo]
-        joined = [p for p in fresh if CUT.match(p) and len(p) < 200 and not any(s in p for s in self.special)]
-        rest = list(set(fresh).difference(joined))
-        self.memo.update(zip(rest, self.alone(rest)))
-        if joined:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(p.encode()) for p in joined])
-            cuts = [0, *(4 * (np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1)).tolist()]
+        """Put the ids of pieces that follow a first one into the memo."""
+        if len(self.memo) > MEMO_PIECES:                     # what is still in use moves on from the older half
+            self.memo, self.older = {}, self.memo
+        fresh = pieces - self.memo.keys()
+        known = fresh & self.older.keys()
+        self.memo.update((p, self.older[p]) for p in known)
+        fresh -= known
+        rare = [p for p in fresh if "<" in p or len(p) > LONG_PIECE]
+        self.memo.update(zip(rare, self.alone([p if p[0] == "\n" else " " + p for p in rare])))
+        plain = list(fresh.difference(rare))
+        if plain:
+            whole = [p if p[0] == "\n" else " " + p for p in plain]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(whole)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(p.encode()) for p in whole])
+            cuts = (4 * (np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1)).tolist()
             data = ids.tobytes()
-            self.memo.update((p, data[a:b]) for p, a, b in zip(joined, cuts, cuts[1:]))
+            self.memo.update(zip(plain, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [CUT.split(t) for t in texts]
+        split = [self.cut(t) for t in texts]
+        firsts = self.alone([pieces.pop(0) for pieces in split])
         self.learn(set().union(*split))
         get = self.memo.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in split]
+        return [first + b"".join(map(get, pieces)) for first, pieces in zip(firsts, split)]
 
 
 @lru_cache(maxsize=1)
@@ -211,7 +229,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
 
         size = 0
         for batch in batches:
-            for a, b, _, _ in common.string_slices(batch.column(1)):
+            for a, b, _, _ in common.string_slices(batch.column(1), TEXT_BYTES):
                 found = encoder.encode(batch.column(1).slice(a, b - a).to_pylist())
                 for doc_id, ids in zip(batch.column(0).slice(a, b - a).to_pylist(), found):
                     doc_ids.append(doc_id)
