@@ -1,14 +1,15 @@
 """Declarative data-quality checks.
 
 Each check returns its violations as a DataFrame; no rows means it passes.
-Counting a check is one aggregate, so a suite of checks over the same tables
-runs as a handful of jobs whose scans and shuffles Spark can reuse.
+A suite counts all checks on the keys and single rows of one table in one
+aggregate, so each table is read once, however many such checks it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +57,35 @@ def accepted_range(df: DataFrame, column: str, min_value) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """One named check on one table; ``violations`` builds its failing rows."""
+    """One named check on one table; ``violations`` builds its failing rows.
+
+    A check that one aggregate over ``rows`` can count says how: ``failing``
+    is true for a failing row, ``unique`` names columns whose values may not repeat.
+    """
     table_name: str
     check_name: str
     violations: Callable[[], DataFrame]
+    rows: DataFrame | None = None
+    failing: Column | None = None
+    unique: tuple[str, ...] = ()
+
+
+def not_null_check(table: str, df: DataFrame, column: str) -> Check:
+    return Check(table, f"not_null_{column}", lambda: not_null(df, column), df, failing=F.col(column).isNull())
+
+
+def unique_check(table: str, df: DataFrame, column: str) -> Check:
+    return Check(table, f"unique_{column}", lambda: unique(df, column), df, unique=(column,))
+
+
+def unique_combination_check(table: str, df: DataFrame, columns: Sequence[str]) -> Check:
+    return Check(table, "unique_combination_" + "_".join(columns), lambda: unique_combination(df, columns), df,
+                 unique=tuple(columns))
+
+
+def accepted_range_check(table: str, df: DataFrame, column: str, min_value) -> Check:
+    return Check(table, f"accepted_range_{column}", lambda: accepted_range(df, column, min_value), df,
+                 failing=F.col(column) < F.lit(min_value))
 
 
 RESULT_SCHEMA = T.StructType([
@@ -75,17 +101,45 @@ def _status(failures: Column) -> Column:
 
 
 def count_failures(check: Check) -> DataFrame:
-    """One row: table, check, number of failing rows or values, pass/fail."""
-    n = check.violations().agg(F.count(F.lit(1)).alias("failures"))
-    return n.select(F.lit(check.table_name).alias("table_name"),
-                    F.lit(check.check_name).alias("check_name"),
-                    F.col("failures"), _status(F.col("failures")).alias("status"))
+    """One row: table, check, number of failing rows or values."""
+    return check.violations().agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(check.table_name).alias("table_name"), F.lit(check.check_name).alias("check_name"), "failures")
+
+
+def count_together(checks: Sequence[Check]) -> DataFrame:
+    """Rows like :func:`count_failures` for checks on one table, at most one of them on unique values.
+
+    Rows are counted per key first; a key that repeats then counts once, and
+    failing rows add up.  A single null key never counts as repeated.
+    """
+    rows = checks[0].rows
+    names = [f"__{i}" for i in range(len(checks))]
+    counts = [F.count_if(F.lit(False) if c.failing is None else c.failing).alias(n) for c, n in zip(checks, names)]
+    keys = next((c.unique for c in checks if c.unique), ())
+    per_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"), *counts)
+    repeated = F.col("__rows") > 1
+    if len(keys) == 1:
+        repeated &= F.col(keys[0]).isNotNull()
+    totals = per_key.agg(*[(F.count_if(repeated) if c.unique else F.coalesce(F.sum(n), F.lit(0))).alias(n)
+                           for c, n in zip(checks, names)])
+    lines = F.array(*[F.struct(F.lit(c.table_name).alias("table_name"), F.lit(c.check_name).alias("check_name"),
+                               F.col(n).alias("failures")) for c, n in zip(checks, names)])
+    return totals.select(F.inline(lines))
 
 
 def run_checks(checks: Sequence[Check]) -> DataFrame:
-    """All checks' counts as one DataFrame (a union of one-row aggregates)."""
-    parts = [count_failures(c) for c in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The counts of all checks as one DataFrame, in their order within a table."""
+    together: dict[tuple, list[Check]] = {}
+    parts = []
+    for check in checks:
+        if check.rows is None:
+            parts.append(count_failures(check))
+            continue
+        group = together.setdefault((check.table_name, id(check.rows)), [])
+        if check.unique and any(c.unique for c in group):
+            parts.append(count_failures(check))
+        else:
+            group.append(check)
+    parts += [count_together(group) for group in together.values()]
+    found = reduce(DataFrame.unionByName, parts)
+    return found.select("table_name", "check_name", "failures", _status(F.col("failures")).alias("status"))

@@ -26,25 +26,16 @@ class Lake:
     def __init__(self, spark: SparkSession, source_dir: str,
                  ingested_before: str | None = None,
                  ingested_through: str | None = None,
-                 seed_dir: str | None = None,
-                 history_dir: str | None = None, history_before: str | None = None):
+                 seed_dir: str | None = None):
         self.spark = configure(spark)
-        self.history_dir = history_dir
-        self.history_before = history_before
         self.source_dir = source_dir
         self.seed_dir = seed_dir or source_dir
         self.ingested_before = ingested_before
         self.ingested_through = ingested_through
 
     def raw(self, table: str) -> DataFrame:
-        """A raw table; with ``history_dir``, rows landed there before
-        ``history_before`` are read from it and later rows from ``source_dir``."""
-        df = read_raw(self.spark, self.source_dir, table,
-                      missing_ok=self.history_dir is not None)
-        if self.history_dir is not None:
-            early = read_raw(self.spark, self.history_dir, table).where(
-                F.col(INGESTION_DATE) < F.lit(self.history_before))
-            df = early.unionByName(df.where(F.col(INGESTION_DATE) >= F.lit(self.history_before)))
+        """A raw table, cut to the landing dates of this lake."""
+        df = read_raw(self.spark, self.source_dir, table)
         if self.ingested_before is not None:
             df = df.where(F.col(INGESTION_DATE) < F.lit(self.ingested_before))
         if self.ingested_through is not None:

@@ -29,14 +29,13 @@ REVIEW_SCORES = [1, 2, 3, 4, 5]
 
 
 def key_checks(table: str, df: DataFrame, column: str) -> list[Check]:
-    return [Check(table, f"unique_{column}", lambda: q.unique(df, column)),
-            Check(table, f"not_null_{column}", lambda: q.not_null(df, column))]
+    return [q.unique_check(table, df, column), q.not_null_check(table, df, column)]
 
 
 def stg_orders_checks(orders: DataFrame, customers: DataFrame) -> list[Check]:
     t = "stg_orders"
     return key_checks(t, orders, "order_id") + [
-        Check(t, "not_null_customer_id", lambda: q.not_null(orders, "customer_id")),
+        q.not_null_check(t, orders, "customer_id"),
         Check(t, "relationships_customer_id",
               lambda: q.relationships(orders, "customer_id", customers, "customer_id")),
         Check(t, "accepted_values_order_status",
@@ -47,19 +46,18 @@ def stg_orders_checks(orders: DataFrame, customers: DataFrame) -> list[Check]:
 def stg_items_checks(items: DataFrame, orders: DataFrame) -> list[Check]:
     t = "stg_order_items"
     return [
-        Check(t, "unique_combination_order_id_order_item_id",
-              lambda: q.unique_combination(items, ["order_id", "order_item_id"])),
-        Check(t, "not_null_order_id", lambda: q.not_null(items, "order_id")),
+        q.unique_combination_check(t, items, ["order_id", "order_item_id"]),
+        q.not_null_check(t, items, "order_id"),
         Check(t, "relationships_order_id",
               lambda: q.relationships(items, "order_id", orders, "order_id")),
-        Check(t, "accepted_range_price", lambda: q.accepted_range(items, "price", 0)),
+        q.accepted_range_check(t, items, "price", 0),
     ]
 
 
 def stg_payments_checks(payments: DataFrame) -> list[Check]:
     t = "stg_order_payments"
     return [
-        Check(t, "not_null_order_id", lambda: q.not_null(payments, "order_id")),
+        q.not_null_check(t, payments, "order_id"),
         Check(t, "accepted_values_payment_type",
               lambda: q.accepted_values(payments, "payment_type", PAYMENT_TYPES)),
     ]
@@ -73,24 +71,22 @@ def stg_reviews_checks(reviews: DataFrame) -> list[Check]:
 def stg_customers_checks(customers: DataFrame) -> list[Check]:
     t = "stg_customers"
     return key_checks(t, customers, "customer_id") + [
-        Check(t, "not_null_customer_unique_id",
-              lambda: q.not_null(customers, "customer_unique_id"))]
+        q.not_null_check(t, customers, "customer_unique_id")]
 
 
 def fact_checks(fct: DataFrame) -> list[Check]:
     t = "fct_orders"
     return key_checks(t, fct, "order_id") + [
-        Check(t, "not_null_customer_unique_id", lambda: q.not_null(fct, "customer_unique_id")),
-        Check(t, "accepted_range_gmv", lambda: q.accepted_range(fct, "gmv", 0)),
-        Check(t, "not_null_order_status", lambda: q.not_null(fct, "order_status")),
+        q.not_null_check(t, fct, "customer_unique_id"),
+        q.accepted_range_check(t, fct, "gmv", 0),
+        q.not_null_check(t, fct, "order_status"),
     ]
 
 
 def item_fact_checks(fct: DataFrame, products: DataFrame, sellers: DataFrame) -> list[Check]:
     t = "fct_order_items"
     return [
-        Check(t, "unique_combination_order_id_order_item_id",
-              lambda: q.unique_combination(fct, ["order_id", "order_item_id"])),
+        q.unique_combination_check(t, fct, ["order_id", "order_item_id"]),
         Check(t, "relationships_product_id",
               lambda: q.relationships(fct, "product_id", products, "product_id")),
         Check(t, "relationships_seller_id",

@@ -1,20 +1,23 @@
-"""The daily refresh: land a day, then bring every curated table up to date.
-
-A warehouse folder holds the raw zone (``raw/<table>/ingestion_date=<d>/``)
-and the curated tables (``curated/<table>``).  One run for day ``d``:
-
-1. lands the rows that arrived on ``d`` and makes the new partitions visible;
-2. restages and runs the staging tests;
-3. advances the customer history (as of ``d`` + 1 day) and the current
-   customer dimension;
-4. merges both facts incrementally (3-day lookback, upsert by key);
-5. rebuilds the product, seller and calendar dimensions and the monthly
-   report.
-
-Every table is tested after it is built, and a table whose inputs failed a
-test is left as it was, so a bad day never reaches the report.  Each finished
-day leaves a marker; a range run restarts from the first unfinished day, and
-rerunning a finished day changes nothing.
+"""The daily refresh of a lasting warehouse: land a day, then bring every stored table up to date.
+
+A warehouse is one folder, and runs share nothing else:
+
+* ``raw/<table>/ingestion_date=<d>/``: the rows landed on each day;
+* ``staged/<table>``: the typed current row of every key, split by landing month;
+* ``curated/<table>``: facts, dimensions, customer history and monthly report.
+
+One run for day ``d``
+
+1. lands the rows that arrived on ``d``, and the catalogue if there is none yet;
+2. puts the day's typed rows in the place of the staged rows with the same keys;
+3. advances the customer history (as of ``d`` + 1 day) and the current customer dimension;
+4. builds both facts, or merges into them the orders of the last three days;
+5. replaces the changed dimensions and the monthly report.
+
+No run reads the whole raw zone again.  All data tests run.  By default a table whose
+inputs failed a test is left as it was, so a bad day never reaches the report.  Each
+finished day leaves a marker; a range restarts from the first unfinished
+day, and a stopped or finished day can be run again.
 """
 
 from __future__ import annotations
@@ -22,236 +25,275 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators.quality import run_checks
+from bazaar.operators.partitioned import MONTH_COL
+from bazaar.operators.quality import Check, run_checks
 from bazaar.operators.scd2 import current_versions, snapshot_run
-from bazaar.operators.upsert import materialize
-from bazaar.plans import quality
-from bazaar.plans.customers import read_history, representatives, write_generation
-from bazaar.plans.incremental import (ITEM_KEYS, ORDER_KEYS, advance_item_fact,
-                                      advance_order_fact, read_fact, store_fact)
-from bazaar.plans.lake import Lake
-from bazaar.plans.mart import monthly_report
+from bazaar.operators.store import TableStore
+from bazaar.plans import quality, staging
+from bazaar.plans.customers import representatives
+from bazaar.plans.incremental import ITEM_KEYS, ORDER_KEYS, lookback_bound, recent_orders
 from bazaar.session import configure, run_folder
 from bazaar.sources import files
 from bazaar.sources.landing import add_partitions, register_raw_tables, write_partitions
-from bazaar.sources.raw import INGESTION_DATE, RAW_TABLES, read_raw
+from bazaar.sources.raw import (CATALOGUE_DATE, CATALOGUE_TABLES, DAILY_TABLES, INGESTION_DATE, SEED_TABLE, raw_schema,
+                                read_raw, read_seed)
 
+BY_LANDING = ("landed_month", f"left({INGESTION_DATE}, 7)")
+BY_PURCHASE = (MONTH_COL, "date_format(order_purchase_timestamp, 'yyyy-MM')")
 
-STAGED = ["stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews",
-          "stg_customers", "stg_products", "stg_sellers"]
+# Staged tables that grow every day: raw table, how it is staged, keys.
+GROWING: dict[str, tuple[str, Callable, list[str]]] = {
+    "stg_orders": ("raw_orders", staging.stage_orders, ["order_id"]),
+    "stg_order_items": ("raw_order_items", staging.stage_order_items, ["order_id", "order_item_id"]),
+    "stg_order_payments": ("raw_order_payments", staging.stage_order_payments, ["order_id", "payment_sequential"]),
+    "stg_order_reviews": ("raw_order_reviews", staging.stage_order_reviews, ["review_id", "order_id"]),
+    "stg_customers": ("raw_customers", staging.stage_customers, ["customer_id"]),
+}
+FACTS = {"fct_orders": ORDER_KEYS, "fct_order_items": ITEM_KEYS}
 
 
 class Warehouse:
-    """Paths and catalog names of one warehouse folder."""
+    """One warehouse folder and the source that new rows are landed from."""
 
-    def __init__(self, spark: SparkSession, root: str, source_dir: str, start: str):
-        self.spark = spark
-        self.start = start
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, source_dir: str):
+        self.spark = configure(spark)
         self.source_dir = source_dir
         self.raw = os.path.join(root, "raw")
-        self.curated = os.path.join(root, "curated")
-        self.work = os.path.join(root, "_work")
+        self.staged = TableStore(spark, os.path.join(root, "staged"))
+        self.curated = TableStore(spark, os.path.join(root, "curated"))
         self.markers = os.path.join(root, "_days")
         self.database = f"raw_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}"
-        self.landed_today: set[str] = set()
+        self.registered: set[str] = set()
 
-    def table(self, name: str) -> str:
-        return os.path.join(self.curated, name)
+    def table(self, name: str) -> str | None:
+        """Folder of a curated table's current version."""
+        return self.curated.path(name)
 
-    def lake(self, through: str) -> Lake:
-        """Rows landed before the warehouse's first day come from the source tables
-        as they are; rows from that day on come from the warehouse's own landings."""
-        return Lake(self.spark, self.raw, ingested_through=through, seed_dir=self.source_dir,
-                    history_dir=self.source_dir, history_before=self.start)
+    def read(self, name: str) -> DataFrame:
+        """A staged or curated table."""
+        if name.startswith("stg_"):
+            return self.staged.read(name).drop(INGESTION_DATE)
+        return self.curated.read(name)
 
-    def day_done(self, d: str) -> bool:
-        return files.exists(self.spark, os.path.join(self.markers, f"day={d}", "_SUCCESS"))
+    def days_done(self) -> list[str]:
+        return [m.removeprefix("day=") for m in files.list_dirs(self.spark, self.markers)]
 
-    def mark_done(self, d: str) -> None:
-        self.spark.range(0).write.mode("overwrite").parquet(
-            os.path.join(self.markers, f"day={d}"))
+    def mark_done(self, day: str) -> None:
+        files.make_dir(self.spark, os.path.join(self.markers, f"day={day}"))
 
-    def initialized(self) -> bool:
-        return files.exists(self.spark, os.path.join(self.markers, "initial", "_SUCCESS"))
 
+def _side_by_side(tasks: Iterable[Callable]) -> list:
+    """Results of independent tasks, whose small Spark jobs share the cluster."""
+    tasks = list(tasks)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
 
-def land_arrivals(spark: SparkSession, wh: Warehouse, day: str) -> int:
-    """Land the source rows that arrived on ``day`` and register them; returns rows landed.
 
-    Only the day's new partitions are added to the catalog, so the sync
-    costs the same on the thousandth day as on the first.
+# landing and staging ------------------------------------------------------------
+
+def land_arrivals(wh: Warehouse, day: str) -> set[str]:
+    """Land the source rows that arrived on ``day`` and make them visible by name; returns the tables with rows.
+
+    A warehouse without a catalogue also gets that, whole.
     """
-    def land(t: str) -> int:
-        df = read_raw(spark, wh.source_dir, t).where(F.col(INGESTION_DATE) == day)
-        n = df.count()
-        if n:
-            write_partitions(df, os.path.join(wh.raw, t))
-        return n
-
-    # The tables are independent: their small jobs run side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        counts = dict(zip(RAW_TABLES, pool.map(land, RAW_TABLES)))
-    landed = [t for t, n in counts.items() if n]
-    register_raw_tables(spark, wh.raw, wh.database)
-    for t in landed:
-        add_partitions(spark, f"{wh.database}.{t}", [day])
-    wh.landed_today = set(landed)
-    return sum(counts.values())
-
-
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
-def build_initial(spark: SparkSession, wh: Warehouse, before: str) -> None:
-    """The state before day ``before``: every table built from rows landed earlier."""
-    if wh.initialized():
+    dates = dict.fromkeys(DAILY_TABLES, day)
+    if wh.staged.path("stg_products") is None:
+        dates |= dict.fromkeys(CATALOGUE_TABLES, CATALOGUE_DATE)
+
+    def land(table: str) -> str | None:
+        rows = read_raw(wh.spark, wh.source_dir, table).where(F.col(INGESTION_DATE) == dates[table])
+        write_partitions(rows, os.path.join(wh.raw, table))
+        return table if files.exists(wh.spark, landed_path(wh, table, dates[table])) else None
+
+    landed = {t for t in _side_by_side([lambda t=t: land(t) for t in dates]) if t}
+    if not landed <= wh.registered:
+        register_raw_tables(wh.spark, wh.raw, wh.database)
+        wh.registered |= landed
+    for table in landed:
+        add_partitions(wh.spark, f"{wh.database}.{table}", [dates[table]])
+    return landed
+
+
+def landed_path(wh: Warehouse, table: str, day: str) -> str:
+    return os.path.join(wh.raw, table, f"{INGESTION_DATE}={day}")
+
+
+def landed_rows(wh: Warehouse, table: str, day: str) -> DataFrame:
+    """One landed day, read from its own folder without listing the others."""
+    return (wh.spark.read.schema(raw_schema(table, with_ingestion_date=False)).parquet(landed_path(wh, table, day))
+            .withColumn(INGESTION_DATE, F.lit(day)))
+
+
+def stage_day(wh: Warehouse, landed: set[str], day: str) -> None:
+    """Let the day's rows replace the staged rows with the same keys, unless those landed later."""
+    is_newest = all(done <= day for done in wh.days_done())
+
+    def merge(name: str) -> None:
+        raw_table, stage, keys = GROWING[name]
+        rows = stage(landed_rows(wh, raw_table, day), INGESTION_DATE)
+        if wh.staged.path(name) is None:
+            wh.staged.replace(name, rows, BY_LANDING)
+            return
+        if not is_newest:
+            later = wh.staged.read(name).where(F.col(INGESTION_DATE) > day).select(*keys)
+            rows = rows.join(later, keys, "left_anti")
+        wh.staged.merge(name, rows, keys, costly=False)
+
+    def empty(name: str) -> None:
+        raw_table, stage, _ = GROWING[name]
+        wh.staged.replace(name, stage(wh.spark.createDataFrame([], raw_schema(raw_table)), INGESTION_DATE), BY_LANDING)
+
+    _side_by_side([lambda n=n: merge(n) for n in GROWING if GROWING[n][0] in landed]
+                  + [lambda n=n: empty(n) for n in GROWING if GROWING[n][0] not in landed and wh.staged.path(n) is None]
+                  + [lambda: stage_catalogue(wh, lambda t: landed_rows(wh, t, CATALOGUE_DATE))]
+                  * ("raw_products" in landed or "raw_sellers" in landed))
+
+
+def stage_catalogue(wh: Warehouse, raw: Callable[[str], DataFrame]) -> None:
+    """Stage products and sellers whole, with the category translations of the source."""
+    seed = read_seed(wh.spark, wh.source_dir)
+    wh.staged.replace(SEED_TABLE, seed)
+    wh.staged.replace("stg_products", staging.stage_products(raw("raw_products"), seed))
+    wh.staged.replace("stg_sellers", staging.stage_sellers(raw("raw_sellers")))
+
+
+def build_initial(wh: Warehouse, before: str) -> None:
+    """Fill an empty warehouse with everything that landed in the source before day ``before``."""
+    if wh.table("mart_monthly_gmv"):
         return
-    lake = Lake(spark, wh.source_dir, ingested_before=before)
-    write_generation(spark, snapshot_run(None, representatives(lake.stg_customers),
-                                         f"{before} 00:00:00"), wh.table("scd_customers"))
-    store_fact(spark, lake.fct_orders, wh.table("fct_orders"), ORDER_KEYS)
-    store_fact(spark, lake.fct_order_items, wh.table("fct_order_items"), ITEM_KEYS)
-    for name in ("dim_products", "dim_sellers", "dim_dates", "mart_monthly_gmv"):
-        _write(getattr(lake, name), wh.table(name))
-    history = read_history(spark, wh.table("scd_customers"))
-    _write(current_versions(history), wh.table("dim_customers"))
-    spark.range(0).write.mode("overwrite").parquet(os.path.join(wh.markers, "initial"))
 
+    def early(table: str) -> DataFrame:
+        return read_raw(wh.spark, wh.source_dir, table).where(F.col(INGESTION_DATE) < before)
+
+    _side_by_side([lambda: stage_catalogue(wh, early),
+                   *(lambda n=n: wh.staged.replace(n, GROWING[n][1](early(GROWING[n][0]), INGESTION_DATE), BY_LANDING)
+                     for n in GROWING)])
+    refresh_tables(wh, before, block_on_failure=False, catalogue_changed=True)
+
+
+# curated tables -------------------------------------------------------------------
 
-def _failed_tables(checks) -> set[str]:
-    rows = run_checks(checks).where(F.col("status") == "fail").select("table_name") \
-        .distinct().collect()
-    return {r[0] for r in rows}
+def window_tables(wh: Warehouse, fact: str) -> Callable[[str], DataFrame]:
+    """The staged tables, cut down to the orders that an incremental run of ``fact`` merges."""
+    orders = recent_orders(wh.read("stg_orders"), lookback_bound(wh.read(fact)))
 
+    def get(name: str) -> DataFrame:
+        if name == "stg_orders":
+            return orders
+        key = "customer_id" if name == "stg_customers" else "order_id"
+        return wh.read(name).join(orders.select(key), key, "left_semi")
+    return get
 
-def stage_once(spark: SparkSession, lake: Lake, folder: str) -> None:
-    """Store the day's staged tables; tests, dimensions and history then read those copies."""
-    def store(name: str) -> tuple[str, DataFrame]:
-        df = getattr(lake, name)
-        return name, materialize(spark, df, df.schema, os.path.join(folder, name))
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for name, df in list(pool.map(store, STAGED)):
-            setattr(lake, name, df)
+def failed_tables(checks: list[Check]) -> set[str]:
+    """Tables with a failing check; the tables are tested side by side."""
+    by_table: dict[str, list[Check]] = {}
+    for check in checks:
+        by_table.setdefault(check.table_name, []).append(check)
+    failing = _side_by_side(lambda c=c: run_checks(c).where("status = 'fail'").count() for c in by_table.values())
+    return {table for table, n in zip(by_table, failing) if n}
 
 
-def run_day(spark: SparkSession, wh: Warehouse, day: str, block_on_failure: bool = True) -> dict:
-    """One daily refresh; returns the tables it updated and those left as before.
+def refresh_tables(wh: Warehouse, as_of_day: str, block_on_failure: bool, catalogue_changed: bool,
+                   only_lasting: bool = False) -> dict:
+    """Bring the curated tables up to date with the staged ones; returns tables updated, held back and failing.
 
-    With ``block_on_failure=False`` failing checks are reported in the
-    result but hold no table back.
+    With ``only_lasting`` just the facts and the history advance, whose state depends on every day.
     """
-    landed = land_arrivals(spark, wh, day=day)
-    updated, held = [], []
-    if landed == 0:
-        wh.mark_done(day)
-        return {"day": day, "landed": 0, "updated": updated, "held": held}
-    lake = wh.lake(day)
-    stage_once(spark, lake, os.path.join(wh.work, f"staged-{day}-{uuid.uuid4().hex[:6]}"))
-    staging = (quality.stg_orders_checks(lake.stg_orders, lake.stg_customers)
-               + quality.stg_items_checks(lake.stg_order_items, lake.stg_orders)
-               + quality.stg_payments_checks(lake.stg_order_payments)
-               + quality.stg_reviews_checks(lake.stg_order_reviews)
-               + quality.stg_customers_checks(lake.stg_customers)
-               + quality.key_checks("stg_products", lake.stg_products, "product_id")
-               + quality.key_checks("stg_sellers", lake.stg_sellers, "seller_id"))
-    failed_staging = _failed_tables(staging)
-    blocked = quality.blocked_tables(failed_staging) if block_on_failure else set()
-    next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
-
-    def ok(name: str) -> bool:
-        if name in blocked:
-            held.append(name)
-            return False
-        return True
-
-    def customers_dim() -> tuple[str, bool]:
-        history = read_history(spark, wh.table("scd_customers"))
-        history = write_generation(spark, snapshot_run(history, representatives(lake.stg_customers),
-                                                       f"{next_day} 00:00:00"),
-                                   wh.table("scd_customers"))
-        dim = current_versions(history)
-        if block_on_failure and _failed_tables(
-                quality.key_checks("dim_customers", dim, "customer_unique_id")):
-            return "dim_customers", False
-        _replace(spark, wh, dim, "dim_customers", day)
-        return "dim_customers", True
-
-    def plain_dim(name: str, key: str):
-        def build() -> tuple[str, bool]:
-            df = getattr(lake, name)
-            if block_on_failure and _failed_tables(quality.key_checks(name, df, key)):
-                return name, False
-            _replace(spark, wh, df, name, day)
-            return name, True
-        return build
-
-    # The dimensions are independent of one another: built side by side.
-    tasks = [customers_dim] if ok("dim_customers") else []
-    for name, key in (("dim_products", "product_id"), ("dim_sellers", "seller_id"),
-                      ("dim_dates", "date_day")):
-        if ok(name):
-            tasks.append(plain_dim(name, key))
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for name, passed in pool.map(lambda task: task(), tasks):
-            (updated if passed else held).append(name)
-            if not passed:
-                blocked.add(name)
-    blocked = quality.blocked_tables(blocked)
-    # The two fact merges are independent too.
-    merges = []
-    if ok("fct_orders"):
-        merges.append(("fct_orders", lambda: advance_order_fact(
-            spark, lake, wh.table("fct_orders"), wh.work)))
-    if ok("fct_order_items"):
-        merges.append(("fct_order_items", lambda: advance_item_fact(
-            spark, lake, wh.table("fct_order_items"), wh.work)))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(lambda m: m[1](), merges))
-    updated.extend(name for name, _ in merges)
-    if "fct_orders" in updated:
-        fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
-        if block_on_failure and _failed_tables(quality.fact_checks(fact)):
-            blocked = quality.blocked_tables(blocked | {"fct_orders"})
-    failed_items = set()
-    if "fct_order_items" in updated:
-        items = read_fact(spark, wh.table("fct_order_items"), lake.fct_order_items)
-        failed_items = _failed_tables(quality.item_fact_checks(items, lake.dim_products, lake.dim_sellers))
-        if block_on_failure:
-            blocked = quality.blocked_tables(blocked | failed_items)
-    if ok("mart_monthly_gmv"):
-        fact = read_fact(spark, wh.table("fct_orders"), lake.fct_orders)
-        report = monthly_report(fact)
-        if block_on_failure and _failed_tables(quality.mart_checks(report)):
-            held.append("mart_monthly_gmv")
+    builders = quality.model_builders(None, None)
+    updated, failed = [], set()
+
+    def tests(names: Iterable[str], get=wh.read) -> set[str]:
+        suite = quality.suite(get)
+        return failed_tables([check for name in names for check in suite[name]()])
+
+    def replace(name: str, df: DataFrame) -> None:
+        path = wh.curated.write(name, df)
+        if block_on_failure and name in quality.UPSTREAM:
+            bad = tests([name], lambda n: wh.curated.open(path) if n == name else wh.read(n))
+            if bad:
+                failed.update(bad)
+                return
+        wh.curated.publish(path)
+        updated.append(name)
+
+    def history() -> None:
+        stored = wh.curated.read("scd_customers") if wh.table("scd_customers") else None
+        wh.curated.replace("scd_customers", snapshot_run(stored, representatives(wh.read("stg_customers")),
+                                                         f"{as_of_day} 00:00:00"))
+
+    def customers() -> None:
+        history()
+        replace("dim_customers", current_versions(wh.curated.read("scd_customers")))
+
+    def merge(name: str) -> None:
+        if wh.table(name):
+            # Staged keys are unique, and so are the fact rows built from them.
+            wh.curated.merge(name, builders[name](window_tables(wh, name)), FACTS[name], costly=False)
         else:
-            _replace(spark, wh, report, "mart_monthly_gmv", day)
-            updated.append("mart_monthly_gmv")
+            wh.curated.replace(name, builders[name](wh.read), BY_PURCHASE)
+        updated.append(name)
+
+    def allowed(names: Iterable[str]) -> list[str]:
+        blocked = quality.blocked_tables(failed) if block_on_failure else set()
+        return [n for n in names if n not in blocked]
+
+    if only_lasting:
+        _side_by_side([history, *(lambda n=n: merge(n) for n in FACTS)])
+        return {"updated": list(FACTS), "held": [], "failed_checks": []}
+    staged, middle, last = quality.LAYERS
+    dimensions = {"dim_customers": customers, "dim_dates": lambda: replace("dim_dates", builders["dim_dates"](wh.read))}
+    for name in ("dim_products", "dim_sellers"):
+        if catalogue_changed or not wh.table(name):
+            dimensions[name] = lambda name=name: replace(name, builders[name](wh.read))
+
+    def report() -> None:
+        replace("mart_monthly_gmv", builders["mart_monthly_gmv"](wh.read))
+
+    if block_on_failure:
+        failed |= tests(staged)
+        _side_by_side(dimensions[n] for n in allowed(dimensions))
+        merged = allowed(FACTS)
+        _side_by_side(lambda n=n: merge(n) for n in merged)
+        failed |= tests(merged) if merged else set()
+        if allowed(last):
+            report()
+    else:                                  # nothing waits for a test
+        found = _side_by_side([lambda: [merge("fct_orders"), report()], lambda: merge("fct_order_items"),
+                               *dimensions.values(), lambda: tests(staged)])
+        failed |= found[-1] | tests([*middle, *last])
+    due = [*dimensions, *FACTS, *last]
+    return {"updated": [n for n in due if n in updated], "held": [n for n in due if n not in updated],
+            "failed_checks": sorted(failed)}
+
+
+def run_day(wh: Warehouse, day: str, block_on_failure: bool = True, only_lasting: bool = False,
+            overdue: bool = False) -> dict:
+    """One daily refresh; returns the tables landed, updated, held back and failing a test.
+
+    With ``block_on_failure=False`` failing tests are reported but hold no table
+    back.  A day on which nothing arrived changes nothing, unless earlier
+    days left tables ``overdue`` (see :func:`refresh_range`).
+    """
+    landed = land_arrivals(wh, day)
+    result = {"updated": [], "held": [], "failed_checks": []}
+    if landed & set(DAILY_TABLES) or overdue:
+        stage_day(wh, landed, day)
+        next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+        result = refresh_tables(wh, next_day, block_on_failure, bool(landed & set(CATALOGUE_TABLES)),
+                                only_lasting)
     wh.mark_done(day)
-    return {"day": day, "landed": landed, "updated": updated, "held": held,
-            "failed_checks": sorted(failed_staging | failed_items)}
-
-
-def _replace(spark: SparkSession, wh: Warehouse, df: DataFrame, name: str, day: str) -> None:
-    """Write the new table beside the old one, then swap them (old kept under _work)."""
-    nxt = wh.table(name) + ".next"
-    _write(df, nxt)
-    if files.exists(spark, wh.table(name)):
-        files.rename(spark, wh.table(name), os.path.join(wh.work, f"{name}-before-{day}-"
-                                                         f"{uuid.uuid4().hex[:6]}"))
-    files.rename(spark, nxt, wh.table(name))
+    return {"day": day, "landed": sorted(landed), **result}
 
 
-def read_mart(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.parquet(wh.table("mart_monthly_gmv")).orderBy(
-        F.col("year_month").asc_nulls_last())
+def read_mart(wh: Warehouse) -> DataFrame:
+    return wh.read("mart_monthly_gmv").orderBy(F.col("year_month").asc_nulls_last())
 
 
 def days_between(start: str, end: str) -> list[str]:
@@ -259,43 +301,55 @@ def days_between(start: str, end: str) -> list[str]:
     return [(s + dt.timedelta(days=i)).isoformat() for i in range((e - s).days + 1)]
 
 
-def refresh_range(spark: SparkSession, wh: Warehouse, start: str, end: str,
-                  block_on_failure: bool = True) -> list[dict]:
-    """Run the refresh for each day in order, skipping days already finished."""
-    configure(spark)
-    build_initial(spark, wh, start)
-    log = []
-    for d in days_between(start, end):
-        if not wh.day_done(d):
-            log.append(run_day(spark, wh, d, block_on_failure))
-    return log
+def refresh_range(wh: Warehouse, start: str, end: str, block_on_failure: bool = True) -> list[dict]:
+    """Run the refresh for each day in order, skipping days already finished.
+
+    When no test can hold a table back, the dimensions and the report, which
+    every day would replace whole, are built and tested once, after the last day.
+    """
+    done = wh.days_done()
+    later = not block_on_failure
+    return [run_day(wh, day, block_on_failure, only_lasting=later and day != end, overdue=later and day == end)
+            for day in days_between(start, end) if day not in done]
 
 
 # jobs -------------------------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, source_dir: str, run_date: str = "2018-06-01",
-                  block_on_failure: bool = True, warehouse: str | None = None) -> DataFrame:
-    """One daily refresh on a warehouse built from rows landed before ``run_date``.
+                  block_on_failure: bool = False, warehouse: str | None = None) -> DataFrame:
+    """The monthly report after one daily refresh of everything landed before ``run_date``.
 
-    ``warehouse`` names a lasting folder; by default the run gets its own.
+    Failing tests are reported, not blocking.  ``warehouse`` names a lasting
+    folder; by default the run gets its own.
     """
-    configure(spark)
-    wh = Warehouse(spark, warehouse or run_folder(spark, "daily_refresh"), source_dir, run_date)
-    build_initial(spark, wh, run_date)
-    run_day(spark, wh, run_date, block_on_failure)
-    return read_mart(spark, wh)
+    wh = Warehouse(spark, warehouse or run_folder(spark, "daily_refresh"), source_dir)
+    build_initial(wh, run_date)
+    run_day(wh, run_date, block_on_failure)
+    return read_mart(wh)
 
 
 def daily_refresh_range(spark: SparkSession, source_dir: str, start: str = "2018-06-01",
-                        end: str = "2018-06-30", block_on_failure: bool = True,
+                        end: str = "2018-06-30", block_on_failure: bool = False,
                         warehouse: str | None = None) -> DataFrame:
-    """The daily refresh for every day of a range; the order fact after the last day.
+    """The order fact after the daily refresh for every day of a range.
 
     With a lasting ``warehouse`` folder, a stopped range restarts from its
     first unfinished day.
     """
-    wh = Warehouse(spark, warehouse or run_folder(spark, "daily_refresh_range"), source_dir, start)
-    refresh_range(spark, wh, start, end, block_on_failure)
-    fact = spark.read.parquet(wh.table("fct_orders")).drop("purchase_month")
-    return fact.select("order_id", "order_status", "order_purchase_timestamp",
-                       "order_delivered_customer_date", "gmv", "item_count", "is_late_delivery")
+    wh = Warehouse(spark, warehouse or run_folder(spark, "daily_refresh_range"), source_dir)
+    build_initial(wh, start)
+    refresh_range(wh, start, end, block_on_failure)
+    return wh.read("fct_orders").select("order_id", "order_status", "order_purchase_timestamp",
+                                        "order_delivered_customer_date", "gmv", "item_count", "is_late_delivery")
+
+
+def warehouse_day_by_day(spark: SparkSession, source_dir: str, start: str = "2017-11-20", end: str = "2017-11-26",
+                         warehouse: str | None = None) -> DataFrame:
+    """The order fact of a warehouse built from nothing, one landed day per run.
+
+    Every run opens the warehouse folder anew and knows only what is stored there.
+    """
+    root = warehouse or run_folder(spark, "warehouse_day_by_day")
+    for day in days_between(start, end):
+        run_day(Warehouse(spark, root, source_dir), day, block_on_failure=False)
+    return Warehouse(spark, root, source_dir).read("fct_orders")

@@ -5,6 +5,7 @@ see :func:`bazaar.operators.dedup.current_rows`), drops ``ingestion_date``
 and converts text to types.  Conversions are strict: text that does not
 convert fails the job (``bazaar.plans.audit.raw_cast_quarantine`` finds such
 rows beforehand).  Identifiers, names and codes stay the exported strings.
+``more`` names further raw columns to keep, such as ``ingestion_date``.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ ORDER_TIMES = ["order_purchase_timestamp", "order_approved_at",
                "order_estimated_delivery_date"]
 
 
-def stage_orders(raw_orders: DataFrame) -> DataFrame:
-    cur = current_rows(raw_orders, ["order_id"])
+def stage_orders(raw_orders: DataFrame, *more: str) -> DataFrame:
+    cur = current_rows(raw_orders, ["order_id"], drop_version=not more)
     return cur.select("order_id", "customer_id", "order_status",
-                      *[strict_timestamp(c).alias(c) for c in ORDER_TIMES])
+                      *[strict_timestamp(c).alias(c) for c in ORDER_TIMES], *more)
 
 
-def stage_order_items(raw_items: DataFrame) -> DataFrame:
-    cur = current_rows(raw_items, ["order_id", "order_item_id"])
+def stage_order_items(raw_items: DataFrame, *more: str) -> DataFrame:
+    cur = current_rows(raw_items, ["order_id", "order_item_id"], drop_version=not more)
     return cur.select(
         "order_id",
         strict_int("order_item_id").alias("order_item_id"),
@@ -36,22 +37,24 @@ def stage_order_items(raw_items: DataFrame) -> DataFrame:
         strict_timestamp("shipping_limit_date").alias("shipping_limit_date"),
         strict_money("price").alias("price"),
         strict_money("freight_value").alias("freight_value"),
+        *more,
     )
 
 
-def stage_order_payments(raw_payments: DataFrame) -> DataFrame:
-    cur = current_rows(raw_payments, ["order_id", "payment_sequential"])
+def stage_order_payments(raw_payments: DataFrame, *more: str) -> DataFrame:
+    cur = current_rows(raw_payments, ["order_id", "payment_sequential"], drop_version=not more)
     return cur.select(
         "order_id",
         strict_int("payment_sequential").alias("payment_sequential"),
         "payment_type",
         strict_int("payment_installments").alias("payment_installments"),
         strict_money("payment_value").alias("payment_value"),
+        *more,
     )
 
 
-def stage_order_reviews(raw_reviews: DataFrame) -> DataFrame:
-    cur = current_rows(raw_reviews, ["review_id", "order_id"])
+def stage_order_reviews(raw_reviews: DataFrame, *more: str) -> DataFrame:
+    cur = current_rows(raw_reviews, ["review_id", "order_id"], drop_version=not more)
     return cur.select(
         "review_id", "order_id",
         strict_int("review_score").alias("review_score"),
@@ -59,13 +62,14 @@ def stage_order_reviews(raw_reviews: DataFrame) -> DataFrame:
         blank_to_null("review_comment_message").alias("review_comment_message"),
         strict_timestamp("review_creation_date").alias("review_creation_date"),
         strict_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
+        *more,
     )
 
 
-def stage_customers(raw_customers: DataFrame) -> DataFrame:
-    cur = current_rows(raw_customers, ["customer_id"])
+def stage_customers(raw_customers: DataFrame, *more: str) -> DataFrame:
+    cur = current_rows(raw_customers, ["customer_id"], drop_version=not more)
     return cur.select("customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                      "customer_city", "customer_state")
+                      "customer_city", "customer_state", *more)
 
 
 def stage_sellers(raw_sellers: DataFrame) -> DataFrame:

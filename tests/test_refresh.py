@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.plans import mart
 from bazaar.plans.incremental import lookback_bound, recent_orders
 from bazaar.plans.lake import Lake
-from bazaar.plans.refresh import Warehouse, build_initial, read_mart, run_day
+from bazaar.plans import refresh
+from bazaar.plans.refresh import Warehouse, build_initial, read_mart, refresh_range, run_day, warehouse_day_by_day
 
 DAY = "2018-06-01"
 
@@ -31,10 +33,10 @@ def same(a, b):
 def test_two_days_merge_like_the_recipe(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.01")
     days = ("2018-06-01", "2018-06-02")
-    wh = Warehouse(spark, str(tmp_path / "two"), src, days[0])
-    build_initial(spark, wh, days[0])
+    wh = Warehouse(spark, str(tmp_path / "two"), src)
+    build_initial(wh, days[0])
     for d in days:
-        run_day(spark, wh, d, block_on_failure=False)
+        run_day(wh, d, block_on_failure=False)
     fact = spark.read.parquet(wh.table("fct_orders")).drop("purchase_month")
     assert same(fact, expected_fact(spark, src, days).select(*fact.columns))
 
@@ -43,28 +45,77 @@ def test_refresh_blocks_or_merges(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.01")
     initial_report = mart.monthly_report(Lake(spark, src, ingested_before=DAY).fct_orders)
 
-    blocked = Warehouse(spark, str(tmp_path / "blocked"), src, DAY)
-    build_initial(spark, blocked, DAY)
-    log = run_day(spark, blocked, DAY)
+    blocked = Warehouse(spark, str(tmp_path / "blocked"), src)
+    build_initial(blocked, DAY)
+    log = run_day(blocked, DAY)
     assert log["failed_checks"] and "fct_orders" in log["held"]
-    assert same(read_mart(spark, blocked), initial_report)
+    assert same(read_mart(blocked), initial_report)
 
-    open_wh = Warehouse(spark, str(tmp_path / "open"), src, DAY)
-    build_initial(spark, open_wh, DAY)
-    run_day(spark, open_wh, DAY, block_on_failure=False)
+    open_wh = Warehouse(spark, str(tmp_path / "open"), src)
+    build_initial(open_wh, DAY)
+    run_day(open_wh, DAY, block_on_failure=False)
     want = mart.monthly_report(expected_fact(spark, src))
-    got = read_mart(spark, open_wh)
+    got = read_mart(open_wh)
     assert same(got, want)
     fact = spark.read.parquet(open_wh.table("fct_orders")).drop("purchase_month")
     assert same(fact, expected_fact(spark, src).select(*fact.columns))
     # Rerunning the same day changes nothing.
-    run_day(spark, open_wh, DAY, block_on_failure=False)
-    assert same(read_mart(spark, open_wh), want)
+    run_day(open_wh, DAY, block_on_failure=False)
+    assert same(read_mart(open_wh), want)
     again = spark.read.parquet(open_wh.table("fct_orders")).drop("purchase_month")
     assert same(again, expected_fact(spark, src).select(*again.columns))
     assert again.groupBy("order_id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_seven_runs_share_only_a_folder(spark, data_dir, tmp_path):
+    src, root = os.path.join(data_dir, "odd"), str(tmp_path / "lasting")
+    got = warehouse_day_by_day(spark, src, warehouse=root)
+    days = [f"2017-11-{d}" for d in range(20, 27)]
+
+    def landed(day):                       # what had arrived in the warehouse by that day
+        lake = Lake(spark, src, ingested_through=day)
+        for table in ("raw_orders", "raw_order_items", "raw_order_payments", "raw_order_reviews", "raw_customers"):
+            lake.__dict__[table] = lake.raw(table).where(F.col("ingestion_date") >= days[0])
+        lake.raw = lake.__dict__.get
+        return lake
+    want = landed(days[0]).fct_orders
+    for day in days[1:]:
+        fact = landed(day).fct_orders
+        chosen = recent_orders(fact, lookback_bound(want)).select("order_id")
+        want = want.join(chosen, "order_id", "left_anti").unionByName(fact.join(chosen, "order_id", "left_semi")).checkpoint()
+    assert want.count() > 0 and same(got, want)
+
+    wh = Warehouse(spark, root, src)
+    assert {"fct_order_items", "dim_dates", "mart_monthly_gmv", "scd_customers"} <= set(wh.curated.names())
+    tables = {n: wh.read(n).checkpoint() for n in wh.curated.names()}
+    run_day(wh, days[-1], block_on_failure=False)          # the newest day again
+    run_day(wh, "1999-01-01", block_on_failure=False)      # a day on which nothing arrived
+    for name, before in tables.items():
+        assert same(before, wh.read(name)), name
+
+
+def test_a_stopped_range_goes_on(spark, data_dir, tmp_path, monkeypatch):
+    src = os.path.join(data_dir, "odd")
+    days = ("2018-06-01", "2018-06-02", "2018-06-03")
+    wh = Warehouse(spark, str(tmp_path / "stopped"), src)
+    build_initial(wh, days[0])
+    whole = refresh.refresh_tables
+
+    def stop(warehouse, as_of, *args, **kwargs):
+        if as_of == "2018-06-03":
+            raise RuntimeError("stopped")
+        return whole(warehouse, as_of, *args, **kwargs)
+    monkeypatch.setattr(refresh, "refresh_tables", stop)
+    with pytest.raises(RuntimeError):
+        refresh_range(wh, days[0], days[-1], block_on_failure=False)
+    monkeypatch.setattr(refresh, "refresh_tables", whole)
+    log = refresh_range(Warehouse(spark, str(tmp_path / "stopped"), src), days[0], days[-1], block_on_failure=False)
+    assert [r["day"] for r in log] == ["2018-06-02", "2018-06-03"]
+    want = expected_fact(spark, src, days)
+    assert same(wh.read("fct_orders"), want.select(*wh.read("fct_orders").columns))
+    assert same(read_mart(wh), mart.monthly_report(want))
+
+
 def test_incremental_fact_jobs_equal_direct_upsert(spark, data_dir):
     from bazaar.plans import incremental
     src = os.path.join(data_dir, "odd")
