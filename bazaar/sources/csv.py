@@ -8,11 +8,14 @@ tasks, so the option is per table and plain exports keep splittable reads.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.sources.files import first_lines
 from bazaar.sources.raw import string_schema
 
 # Field values read as missing, besides the empty field: the usual spellings
@@ -22,17 +25,18 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "#N/A", "n
                "-NA"]
 
 
-def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str],
+def read_csv_export(spark: SparkSession, path: str | list[str], columns: Sequence[str],
                     multiline: bool = True,
-                    null_tokens: Sequence[str] | None = NULL_TOKENS) -> DataFrame:
+                    null_tokens: Sequence[str] | None = NULL_TOKENS, enforce_names: bool = True) -> DataFrame:
     """Read a headered, comma-separated UTF-8 export; no type is inferred.
 
-    Values are kept exactly (leading zeros, spaces, accents, emoji, CR LF);
+    A header with other names or another order than ``columns`` fails, unless
+    ``enforce_names`` is false: then columns go by position.  Values are kept exactly (leading zeros, spaces, accents, emoji, CR LF);
     only the fields equal to one of ``null_tokens`` become null.
     """
     df = (spark.read.schema(string_schema(list(columns)))
           .option("header", True)
-          .option("enforceSchema", False)      # a file whose header names other columns fails
+          .option("enforceSchema", not enforce_names)
           .option("multiLine", multiline)
           .option("quote", '"')
           .option("escape", '"')
@@ -48,6 +52,29 @@ def read_csv_export(spark: SparkSession, path: str, columns: Sequence[str],
                        .otherwise(F.col(c)).alias(c) for c in columns])
 
 
+def matched_csv_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """An export's declared ``columns``, each found by its name in the header of every file.
+
+    Columns may stand in any order, which may differ between files, and others
+    are ignored.  A file that lacks a declared column, or names one twice,
+    raises ValueError before any row is read.
+    """
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, line in first_lines(spark, path).items():
+        header = tuple(next(csv.reader([line.removeprefix("\ufeff")]), []))
+        wrong = [c for c in columns if header.count(c) != 1]
+        if wrong:
+            raise ValueError(f"{file} does not name each of these columns once: {', '.join(wrong)}")
+        by_header.setdefault(header, []).append(file)
+    if not by_header:
+        raise ValueError(f"{path} holds no export")
+    parts = []
+    for header, found in by_header.items():
+        places = [f"_{i}" if c not in columns else c for i, c in enumerate(header)]       # other names may repeat
+        parts.append(read_csv_export(spark, found, places, enforce_names=False).select(*columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headered CSV export: quotes doubled, nulls as empty fields."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"')

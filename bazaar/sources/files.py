@@ -78,3 +78,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of ``path``, or of each visible file in that folder, by file."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    found = {}
+    for status in fs.listStatus(p):
+        if status.isFile() and status.getPath().getName()[0] not in "_.":
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(status.getPath()), "UTF-8"))
+            try:
+                found[status.getPath().toString()] = reader.readLine() or ""
+            finally:
+                reader.close()
+    return found
