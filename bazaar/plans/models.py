@@ -21,7 +21,7 @@ from bazaar.plans.quality import fact_checks, item_fact_checks
 from bazaar.plans.staging import translate_categories
 from bazaar.session import run_folder
 from bazaar.sources import files
-from bazaar.operators.quality import run_checks
+from bazaar.operators.quality import RESULT_SCHEMA, run_checks
 
 
 # staging ---------------------------------------------------------------------
@@ -123,12 +123,15 @@ def store_gated(spark: SparkSession, df: DataFrame, folder: str, name: str, ts_c
     The checks run on the written rows (the data is computed once).  The
     table is moved to ``<folder>/<name>`` only when every check passes;
     otherwise it stays in ``<folder>/_staged/<name>`` and nothing downstream
-    should read it.  Returns the stored rows and the check results.
+    should read it.  Returns the stored rows and the check results, which
+    stay in ``<folder>/_tests/<name>``.
     """
     staged = os.path.join(folder, "_staged", name)
     write_by_month(df, staged, ts_col, keys)
     stored = read_by_month(spark, staged, df.schema).drop("purchase_month")
-    results = run_checks(checks(stored))
+    tests = os.path.join(folder, "_tests", name)
+    run_checks(checks(stored)).coalesce(1).write.parquet(tests)
+    results = spark.read.schema(RESULT_SCHEMA).parquet(tests)
     failed = results.where(F.col("status") == "fail").limit(1).count() > 0
     if not failed:
         final = os.path.join(folder, name)

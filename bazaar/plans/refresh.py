@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.partitioned import MONTH_COL
 from bazaar.operators.quality import Check, run_checks
-from bazaar.operators.scd2 import current_versions, snapshot_run
+from bazaar.operators.scd2 import current_versions, snapshot_changes, snapshot_run
 from bazaar.operators.store import TableStore
 from bazaar.plans import quality, staging
 from bazaar.plans.customers import representatives
@@ -45,6 +45,10 @@ from bazaar.sources.raw import (CATALOGUE_DATE, CATALOGUE_TABLES, DAILY_TABLES,
                                 read_raw, read_seed)
 
 BY_LANDING = ("landed_month", f"left({INGESTION_DATE}, 7)")
+# Closed versions lie apart from open ones, by the day that closed them, and are not rewritten.
+BY_VERSION = ("version_folder", "coalesce(date_format(valid_to, 'yyyy-MM-dd'), "
+                                "concat('open-', date_format(valid_from, 'yyyy-MM')))")
+OPEN_VERSIONS = "version_folder like 'open-%'"
 BY_PURCHASE = (MONTH_COL, "date_format(order_purchase_timestamp, 'yyyy-MM')")
 
 # Staged tables that grow every day: raw table, how it is staged, keys.
@@ -224,13 +228,16 @@ def refresh_tables(wh: Warehouse, as_of_day: str, block_on_failure: bool, catalo
         updated.append(name)
 
     def history() -> None:
-        stored = wh.curated.read("scd_customers") if wh.table("scd_customers") else None
-        wh.curated.replace("scd_customers", snapshot_run(stored, representatives(wh.read("stg_customers")),
-                                                         f"{as_of_day} 00:00:00"))
+        persons, as_of = representatives(wh.read("stg_customers")), f"{as_of_day} 00:00:00"
+        if wh.table("scd_customers"):
+            changes = snapshot_changes(wh.curated.read("scd_customers", OPEN_VERSIONS), persons, as_of)
+            wh.curated.merge("scd_customers", changes, ["scd_id"], costly=False)
+        else:
+            wh.curated.replace("scd_customers", snapshot_run(None, persons, as_of), BY_VERSION)
 
     def customers() -> None:
         history()
-        replace("dim_customers", current_versions(wh.curated.read("scd_customers")))
+        replace("dim_customers", current_versions(wh.curated.read("scd_customers", OPEN_VERSIONS)))
 
     def merge(name: str) -> None:
         if wh.table(name):

@@ -37,6 +37,12 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
                   if s.isFile() and s.getPath().getName().endswith(".parquet"))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of everything under ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` (a single metadata operation on most file systems)."""
     fs, s = _fs(spark, src)

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from bazaar.operators.partitioned import read_time_range, write_by_month
 from bazaar.operators.scd2 import replay_history, snapshot_run
 from bazaar.operators.upsert import DuplicateKeyError, upsert_by_month
+from bazaar.plans import customers
 from bazaar.plans.customers import FIRST_RUN_DAY, replay_by_day
 from bazaar.plans.lake import Lake
 from bazaar.plans.reports import global_row_number, ntile_of
+from bazaar.sources import files
 from bazaar.sources.landing import backfill_range, land_day
 from bazaar.sources.raw import DAILY_TABLES, INGESTION_DATE, raw_schema, read_raw
 
@@ -194,3 +196,59 @@ def test_prefiltered_delta_equals_filtered_fact(spark, data_dir, scale):
     assert old.exceptAll(new).count() == 0 and new.exceptAll(old).count() == 0
     measures = lake.order_measures
     assert measures.exceptAll(lake.fct_orders.select(*measures.columns)).count() == 0
+
+
+def test_a_stopped_replay_goes_on(spark, data_dir, tmp_path, monkeypatch):
+    source, calls = os.path.join(data_dir, "odd"), []
+    real = customers.replay_history
+
+    def stops_at_the_third(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return real(*args)
+    monkeypatch.setattr(customers, "replay_history", stops_at_the_third)
+    with pytest.raises(RuntimeError):
+        customers.scd2_history_replay(spark, source, str(tmp_path / "replay"), ranges=4)
+    got = customers.scd2_history_replay(spark, source, str(tmp_path / "replay"), ranges=4)
+    assert len(calls) == 5                                     # two stored shares were not computed again
+    want = customers.replayed_history(spark, source)
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+
+
+def test_compaction_by_size_leaves_other_months(spark, data_dir, tmp_path):
+    from bazaar.plans.incremental import TS, compact_month, month_file_count
+    fact = Lake(spark, os.path.join(data_dir, "sf0.001")).fct_orders
+    path = str(tmp_path / "fact")
+    write_by_month(fact, path, TS, ["order_id"], partitions=1)
+    month = fact.where(F.date_format(TS, "yyyy-MM") == "2017-11")
+    others = {m: files.data_files(spark, f"{path}/purchase_month={m}") for m in ("2017-10", "2017-12")}
+    size = files.total_bytes(spark, f"{path}/purchase_month=2017-11")
+    compact_month(spark, path, fact, "2017-11", file_bytes=size // 3)
+    assert month_file_count(spark, path, "2017-11") in (3, 4)
+    got = compact_month(spark, path, fact, "2017-11").select(*fact.columns)
+    assert month_file_count(spark, path, "2017-11") == 1
+    assert got.exceptAll(month).count() == 0 and got.count() == month.count()
+    assert others == {m: files.data_files(spark, f"{path}/purchase_month={m}") for m in others}
+
+
+def test_history_without_changes_rewrites_no_closed_version(spark, tmp_path):
+    from bazaar.operators.scd2 import snapshot_changes, snapshot_run
+    from bazaar.operators.store import TableStore
+    from bazaar.plans.refresh import BY_VERSION, OPEN_VERSIONS
+    columns = "customer_unique_id string, customer_id string, customer_zip_code_prefix string, customer_city string, customer_state string"
+    days = [[("a", "1", "10", "x", "SP"), (None, "2", "20", "y", "RJ")],                    # made-up buyers
+            [("a", "1", "11", "x", "SP"), (None, "2", "20", "y", "RJ"), ("b", "3", "30", "z", "MG")],
+            [("a", "1", "11", "x", "SP"), (None, "2", "20", "y", "RJ"), ("b", "3", "30", "z", "MG"), ("c", "4", "40", "w", "BA")]]
+    tables, want, closed = TableStore(spark, str(tmp_path / "t")), None, None
+    for i, rows in enumerate(days):
+        source, as_of = spark.createDataFrame(rows, columns), f"2018-0{i + 1}-05 00:00:00"
+        want = snapshot_run(want, source, as_of)
+        if i == 0:
+            tables.replace("history", want, BY_VERSION)
+        else:
+            tables.merge("history", snapshot_changes(tables.read("history", OPEN_VERSIONS), source, as_of), ["scd_id"], costly=False)
+        found = files.data_files(spark, f"{tables.path('history')}/version_folder=2018-02-05")
+        assert closed in (None, found) and bool(found) == (i > 0)
+        closed = found or None
+        assert tables.read("history").exceptAll(want).count() == 0 and tables.read("history").count() == want.count()
