@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from statistics import pstdev
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from bazaar.llm import common
 
 LINKED = 0.8                  # share of linked text from which a path without punctuation is a menu
+MENU_LINKS = 3                # fewer such pieces are sources of the article rather than a menu
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -46,34 +48,60 @@ LEFT_OUT_NAMES = set(
     "ad ads adv advert advertisement banner sponsor sponsored promo promotion cookie cookies consent gdpr notice alert "
     "popup modal overlay newsletter subscribe signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar "
     "side widget footer masthead topbar toolbar share sharing social related recommended pagination pager comment "
-    "comments disqus replies reply form search skip hidden complementary contentinfo dialog".split())
+    "comments disqus replies reply respond form search skip hidden complementary contentinfo dialog".split())
 
 
 class _Element:
-    __slots__ = ("tag", "up", "path", "out", "named", "linked", "weight")
+    """An open or closed element.  ``path`` numbers its path of block tags, and ``first`` to ``last`` its descendants."""
 
-    def __init__(self, tag: str, up: _Element | None, out: bool, named: bool, linked: bool):
-        self.tag, self.up, self.out, self.named, self.linked, self.weight = tag, up, out, named, linked, 0.0
-        own = () if tag in INLINE else (tag,)
-        self.path = (up.path if up else ()) + own
+    __slots__ = ("tag", "up", "path", "path_up", "out", "named", "linked", "marked", "first", "last", "weight")
+
+    def __init__(self, tag: str, up: _Element | None, number: int, paths: dict[tuple[int, str], int]):
+        self.tag, self.up, self.first, self.last, self.weight = tag, up, number, number, 0.0
+        if up is None:
+            self.path = self.path_up = 0
+            self.out = self.named = self.linked = self.marked = False
+            return
+        self.path, self.path_up = up.path, up.path_up
+        if tag not in INLINE:
+            self.path, self.path_up = paths.setdefault((up.path, tag), len(paths) + 1), up.path
+        self.out, self.linked = up.out, up.linked or tag == "a"
+        self.marked = up.marked or tag in ("article", "main")
+        self.named = False
 
 
 def _beside(tag: str, up: _Element) -> bool:
-    return tag in LEFT_OUT or tag == "header" and not {"article", "main"} & set(up.path)
+    return tag in LEFT_OUT or tag == "header" and not up.marked
 
 
 def _named_beside(tag: str, attributes: str) -> bool:
+    """Whether names set an element beside the article; a part of a sentence needs one whole such name."""
     if tag in ("html", "body", "main", "article"):
         return False
-    return tag == "form" or any(word in LEFT_OUT_NAMES for value in ATTRIBUTE.findall(attributes)
-               for word in re.split(r"[^a-z]+", value.lower()))
-
-
-def blocks(page: str) -> list[tuple[_Element, str, int]]:
-    """Text blocks of a page in order: their element, text, and number of linked characters."""
-    root = _Element("", None, False, False, False)
+    names = [name for value in ATTRIBUTE.findall(attributes) for name in value.lower().strip("\"'").split()]
+    if tag in INLINE:
+        return any(name in LEFT_OUT_NAMES for name in names)
+    return tag == "form" or any(word in LEFT_OUT_NAMES and (word == name or word != "side")
+                                for name in names for word in re.split(r"[^a-z]+", name))
+
+
+def blocks(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
+    """Text blocks of a page in order (their element, text, and number of linked characters), and all elements."""
+    paths: dict[tuple[int, str], int] = {}
+    root = _Element("", None, 0, paths)
+    elements, open_tags = [root], Counter()
     at, found, pieces, linked = root, [], [], 0
 
+    def close(until: _Element) -> None:
+        """Close the innermost elements, up to and including ``until``."""
+        nonlocal at
+        while True:
+            closed, at = at, at.up
+            closed.last = len(elements) - 1
+            open_tags[closed.tag] -= 1
+            if closed is until:
+                return
+
     def end_block(element: _Element) -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
@@ -102,79 +130,100 @@ def blocks(page: str) -> list[tuple[_Element, str, int]]:
         if tag in VOID:
             pieces.append(" " if tag == "br" else "")
         elif m[2]:
-            here = at
-            while here is not root and here.tag != tag:
-                here = here.up
-            if here is not root:
-                at = here.up
+            if open_tags[tag]:
+                here = at
+                while here.tag != tag:
+                    here = here.up
+                close(here)
         else:
             if tag not in INLINE:
                 ends = (ENDED_BY_BLOCK if tag not in ENDED_BY_SAME else ENDED_BY_BLOCK | {tag})
-                here = at
+                here, ended = at, None
                 while here is not root and (here.tag in INLINE or here.tag in ends):
                     if here.tag in ends:
-                        at = here.up
+                        ended = here
                     here = here.up
-            named = _named_beside(tag, m[4])
-            out = at.out or _beside(tag, at) or named and tag in INLINE
-            at = _Element(tag, at, out, named, at.linked or tag == "a")
+                if ended:
+                    close(ended)
+            beside = _beside(tag, at)
+            at = _Element(tag, at, len(elements), paths)
+            at.named = _named_beside(tag, m[4])
+            at.out |= beside or at.named and tag in INLINE
+            elements.append(at)
+            open_tags[tag] += 1
     text(page[done:])
     end_block(at)
-    return found
-
-
-def _upward(element: _Element | None) -> Iterator[_Element]:
-    while element:
-        yield element
-        element = element.up
+    while at:
+        at.last, at = len(elements) - 1, at.up
+    return found, elements
 
 
 def _within(element: _Element, outer: _Element) -> bool:
-    return any(up is outer for up in _upward(element))
+    return outer.first <= element.first <= outer.last
 
 
-def _scores(found: list[tuple[_Element, str, int]]) -> dict[tuple, float]:
+def _scores(found: list[tuple[_Element, str, int]]) -> dict[int, float]:
     """Fused and smoothed ratio per path; paths that are menus of links are left out."""
     length, marks, links, count = (defaultdict(float) for _ in range(4))
+    above = {}
     for element, text, linked in found:
         path = element.path
+        above[path] = element.path_up
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         links[path] += linked
         count[path] += 1
     ratio = {p: (length[p] / count[p] * (1 + marks[p]) / count[p]) ** 0.5 for p in count}
-    return {p: (2 * r + ratio.get(p[:-1], r)) / 3 for p, r in ratio.items()
-            if not (links[p] >= LINKED * length[p] and marks[p] < count[p] and count[p] > 1)}
+    return {p: (2 * r + ratio.get(above[p], r)) / 3 for p, r in ratio.items()
+            if not (links[p] >= LINKED * length[p] and marks[p] < count[p] and count[p] >= MENU_LINKS)}
 
 
-def _without_named_parts(found: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+def _without_named_parts(found: list[tuple[_Element, str, int]], elements: list[_Element]
+                         ) -> list[tuple[_Element, str, int]]:
     """Blocks outside the parts whose names set them beside the article.
 
     A named element that holds most of the page's weight is a wrapper and stays,
     unless an ``article`` or ``main`` element stands outside it and none inside:
     then it is a long thread of comments or the like.
     """
-    if not any(up.named for element, _, _ in found for up in _upward(element)):
+    if not any(e.named for e in elements):
         return found
-    score, total = _scores(found), 0.0
+    score = _scores(found)
     for element, text, _ in found:
-        weight = score.get(element.path, 0.0) * len(text)
-        total += weight
-        for up in _upward(element):
-            up.weight += weight
-    heavy = {up for element, _, _ in found for up in _upward(element) if up.named and 2 * up.weight > total}
-    light = [block for block in found if not any(up.named and up not in heavy for up in _upward(block[0]))]
-    marked = {up for element, _, _ in light for up in _upward(element) if up.tag in ("article", "main")}
-    threads = {part for part in heavy if not any(_within(m, part) for m in marked)
-               and any(not _within(part, m) for m in marked)}
-    return [block for block in light if threads.isdisjoint(_upward(block[0]))]
+        element.weight += score.get(element.path, 0.0) * len(text)
+    for element in reversed(elements[1:]):                   # descendants come after their ancestors
+        element.up.weight += element.weight
+    half = elements[0].weight / 2
+    light = _outside(found, elements, lambda e: e.named and e.weight <= half)
+
+    holds = [False] * len(elements)
+    for element, _, _ in light:
+        holds[element.first] = True
+    for element in reversed(elements[1:]):
+        holds[element.up.first] |= holds[element.first]
+    marked = [e.tag in ("article", "main") and holds[e.first] for e in elements]
+    before = [0, *accumulate(marked)]
+    around: list[int] = []                                   # how many of them lie around each element
+    for element in elements:
+        around.append(marked[element.first] + (around[element.up.first] if element.up else 0))
+    return _outside(light, elements, lambda e: e.named and e.weight > half and before[e.first] == before[e.last + 1]
+                    and around[e.first] < before[-1])
+
+
+def _outside(found: list[tuple[_Element, str, int]], elements: list[_Element],
+             dropped: Callable[[_Element], bool]) -> list[tuple[_Element, str, int]]:
+    """Blocks that lie in no ``dropped`` element."""
+    gone: list[bool] = []
+    for element in elements:
+        gone.append(element.up is not None and gone[element.up.first] or dropped(element))
+    return [block for block in found if not gone[block[0].first]]
 
 
 def _article(found: list[tuple[_Element, str, int]], score: dict[tuple, float]) -> _Element:
     """The element around all content, whole ``article`` or ``main`` elements where the page has them."""
     threshold = pstdev(score[element.path] for element, _, _ in found)
     content = [n for n, (element, _, _) in enumerate(found) if score[element.path] >= threshold]
-    marked = [n for n in content if {"article", "main"} & set(found[n][0].path)]
+    marked = [n for n in content if found[n][0].marked]
     weight = {n: score[found[n][0].path] * len(found[n][1]) for n in content}
     if 2 * sum(weight[n] for n in marked) > sum(weight.values()):
         content = marked
@@ -193,7 +242,7 @@ def _article(found: list[tuple[_Element, str, int]], score: dict[tuple, float])
 
 def main_text(page: str | None) -> str:
     """The article of a page: blocks joined by an empty line; empty if there is none."""
-    found = _without_named_parts(blocks(page or ""))
+    found = _without_named_parts(*blocks(page or ""))
     score = _scores(found)
     found = [block for block in found if block[0].path in score]
     if not found:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -109,6 +110,22 @@ def test_main_text_keeps_wrappers_that_mention_side_parts(wrapper):
     assert texts[0] == "Title" and len(texts) == 6 and len(set(texts)) == 2
 
 
+def test_main_text_keeps_named_parts_of_the_article():
+    text = "The <span class='share-price'>price of 5 euro</span> rose, and <em class='search-hit'>oil</em> fell."
+    page = (f"<body><article><h1>Prices</h1><p>{text}</p><div class='side-by-side'>Two pictures, one story.</div>"
+            "<ul><li><a href=a>First source</a></li><li><a href=b>Second source</a></li></ul>"
+            "<section id='respond'><p>Nice text, thank you!</p></section></article></body>")
+    assert main_text(page).split("\n\n") == ["Prices", "The price of 5 euro rose, and oil fell.",
+                                             "Two pictures, one story.", "First source", "Second source"]
+
+
+@pytest.mark.parametrize("start, end", [("<div>", ""), ("<div class=menu>x, y.", "</div>"), ("<article><div>a, b.", "</div></article>")])
+def test_deeply_nested_pages_take_seconds(start, end):
+    begun = time.monotonic()
+    assert len(main_text(start * 100_000 + "<p>The end, at last.</p>" + end * 100_000)) >= 16
+    assert time.monotonic() - begun < 30
+
+
 def test_main_text_leaves_out_comments_longer_than_the_article():
     page = f"<article><h1>Title</h1><p>A short article, complete.</p></article><div class=comments>{LONG}</div>"
     assert main_text(page) == "Title\n\nA short article, complete."
