@@ -30,6 +30,19 @@ def test_bpe_equals_the_tokenizers_library(spark):
     assert bpe.encode(docs.limit(0), path).count() == 0
 
 
+def test_long_words_merge_alike_and_fast(monkeypatch):
+    with open(bpe.default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = bpe.Tokenizer(f.read())
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=n)) for letters in ("ab", "a", "etaoinshr", "é語a") for n in (1, 2, 7, 60, 400)]
+    want = [tokenizer.merge(w) for w in words]
+    monkeypatch.setattr(bpe, "LONG_WORD", 1)
+    assert [tokenizer.merge(w) for w in words] == want
+    begun = time.monotonic()
+    tokenizer.merge("".join(rng.choices("etaoinshr", k=300_000)))
+    assert time.monotonic() - begun < 20
+
+
 def test_lexicon_returns_its_entries_and_nothing_else():
     rng = random.Random(1)
     words = sorted({"".join(rng.choices("abc", k=rng.randint(1, 6))).encode() for _ in range(300)})
