@@ -231,7 +231,7 @@ def refresh_tables(wh: Warehouse, as_of_day: str, block_on_failure: bool, catalo
         persons, as_of = representatives(wh.read("stg_customers")), f"{as_of_day} 00:00:00"
         if wh.table("scd_customers"):
             changes = snapshot_changes(wh.curated.read("scd_customers", OPEN_VERSIONS), persons, as_of)
-            wh.curated.merge("scd_customers", changes, ["scd_id"], costly=False)
+            wh.curated.merge("scd_customers", changes, ["scd_id"], check_keys=False)
         else:
             wh.curated.replace("scd_customers", snapshot_run(None, persons, as_of), BY_VERSION)
 
@@ -242,7 +242,7 @@ def refresh_tables(wh: Warehouse, as_of_day: str, block_on_failure: bool, catalo
     def merge(name: str) -> None:
         if wh.table(name):
             # Staged keys are unique, and so are the fact rows built from them.
-            wh.curated.merge(name, builders[name](window_tables(wh, name)), FACTS[name], costly=False)
+            wh.curated.merge(name, builders[name](window_tables(wh, name)), FACTS[name], check_keys=False)
         else:
             wh.curated.replace(name, builders[name](wh.read), BY_PURCHASE)
         updated.append(name)
