@@ -2,9 +2,7 @@
 
 import hashlib
 import heapq
-import os
 import random
-import zlib
 
 import numpy as np
 import pytest
