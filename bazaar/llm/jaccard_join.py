@@ -20,8 +20,11 @@ How pairs are found without comparing all of them:
 
 Signatures repeated within an Arrow batch are linked there and sent once, so a
 very common text costs each task one row.  Texts that share signatures form
-candidate clusters; each cluster's sets are compared exactly, in blocks of
-bounded size, and only one link per text and block leaves a task.
+candidate clusters.  A cluster too large for one block is divided again by
+longer signatures, which unlike texts with a shared passage seldom have in
+common, and which similar sets share just as surely.  Each cluster's sets are
+then compared exactly, in blocks of bounded size, and only one link per text
+and block leaves a task.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ from bazaar.llm import common
 from bazaar.llm.common import mix64
 
 BLOCK_SHINGLES = 1_000_000     # shingles of one block of a candidate cluster
+LONGER = 2                     # factor on the sub-partitions for signatures that divide a large cluster
 _ORDER = mix64(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -214,7 +218,34 @@ def _verify(words: int, similarity: int):
     return block
 
 
-def jaccard_classes(docs: DataFrame, words: int = 5, similarity: int = 80, parts: int = 2) -> DataFrame:
+def _sharing(docs: DataFrame, words: int, similarity: int, parts: int, largest: int) -> DataFrame:
+    """Components of the documents that share signatures: ``node`` and ``component``."""
+    rows = docs.mapInArrow(lambda it: _signature_rows(it, words, similarity, parts, largest), "sig long, a long, b long")
+    chained = rows.selectExpr("a", "coalesce(b, lag(a) over (partition by sig order by b nulls first, a)) as b")
+    return common.components(chained.where("b is not null"))
+
+
+def _candidates(docs: DataFrame, classes: DataFrame, words: int, similarity: int, parts: int, largest: int,
+                block: int) -> DataFrame:
+    """``doc_id``, ``n`` (shingles) and ``cluster`` of one document per distinct set that may have similar ones."""
+    def members(clusters: DataFrame, of: DataFrame) -> DataFrame:
+        return common.stored(of.join(clusters, F.col("doc_id") == F.col("node"))
+                             .select("doc_id", "n", F.col("component").alias("cluster")), "candidates")
+
+    sets = classes.select(F.col("first_id").alias("doc_id"), "n")
+    found = members(_sharing(docs, words, similarity, parts, largest), sets)
+    large = found.groupBy("cluster").agg(F.sum("n").alias("all")).where(F.col("all") > block).select("cluster")
+    again = common.stored(found.join(large, "cluster").select("doc_id", "n"), "large_clusters")
+    if again.isEmpty():
+        return found
+    # Similar sets share a cluster, so all partners of a member are members too.
+    divided = _sharing(docs.join(again.select("doc_id").hint("merge"), "doc_id", "left_semi"), words, similarity,
+                       parts * LONGER, largest)
+    return found.join(large, "cluster", "left_anti").select("doc_id", "n", "cluster").union(members(divided, again))
+
+
+def jaccard_classes(docs: DataFrame, words: int = 5, similarity: int = 80, parts: int = 2,
+                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reachable over links, the row's
@@ -230,17 +261,10 @@ def jaccard_classes(docs: DataFrame, words: int = 5, similarity: int = 80, parts
     classes = named.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
     largest = sets.agg(F.max("n_shingles")).first()[0] or 0
 
-    rows = docs.where("doc_id is not null").mapInArrow(
-        lambda it: _signature_rows(it, words, similarity, parts, largest), "sig long, a long, b long")
-    chained = rows.selectExpr("a", "coalesce(b, lag(a) over (partition by sig order by b nulls first, a)) as b")
-    clusters = common.components(chained.where("b is not null"))
-
     # One row per distinct set of a candidate cluster, dealt to blocks of bounded size.
-    members = common.stored(
-        classes.join(clusters, F.col("first_id") == F.col("node"))
-        .select(F.col("first_id").alias("doc_id"), "n", F.col("component").alias("cluster")), "candidates")
+    members = _candidates(docs.where("doc_id is not null"), classes, words, similarity, parts, largest, block_shingles)
     sizes = members.groupBy("cluster").agg(
-        F.count("*").alias("sets"), F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        F.count("*").alias("sets"), F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (members.join(sizes.where("sets > 1"), "cluster")
              .withColumn("own", block)

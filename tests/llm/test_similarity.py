@@ -5,7 +5,7 @@ import pytest
 
 from bazaar.llm.common import components
 from bazaar.llm.embedding_dedup import link_vectors
-from bazaar.llm.jaccard_join import jaccard_classes
+from bazaar.llm.jaccard_join import BLOCK_SHINGLES, jaccard_classes
 from bazaar.llm.line_dedup import MIN_CHARS, drop_repeated_lines, within_one_edit
 from bazaar.llm.repeated_passages import MATCH, drop_repeats, repeats
 from bazaar.llm.top_products import top_products
@@ -55,11 +55,12 @@ def test_jaccard_classes_equal_brute_force(spark, words, similarity, parts):
             if a < b and sets[a] and sets[b] and 100 * both >= similarity * len(sets[a] | sets[b]):
                 groups.join(a, b)
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], DOCS + ", sig int, cluster int")
-    got = jaccard_classes(docs, words, similarity, parts).collect()
-    assert len(got) == len(rows)
-    for r in got:
-        if r.doc_id is not None:
-            assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), groups.root(r.doc_id))
+    for block in (BLOCK_SHINGLES, 50):                   # whole clusters, and clusters that are divided and dealt
+        got = jaccard_classes(docs, words, similarity, parts, block).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            if r.doc_id is not None:
+                assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), groups.root(r.doc_id))
     assert jaccard_classes(spark.createDataFrame([], DOCS), words, similarity, parts).count() == 0
 
 
