@@ -18,10 +18,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import types as T
 
 from bazaar.functions.columns import strict_timestamp, year_month
@@ -67,67 +65,41 @@ def landed_counts(spark: SparkSession, raw_root: str) -> DataFrame:
 # current rows in the state store ---------------------------------------------------
 
 ORDER_COLUMNS = raw_schema("raw_orders").fieldNames()
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ORDER_COLUMNS]
-    + [T.StructField("year_month", T.StringType()),
-       T.StructField("had_old", T.BooleanType()),
-       T.StructField("old_year_month", T.StringType()),
-       T.StructField("old_status", T.StringType())])
-STATE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ORDER_COLUMNS]
-    + [T.StructField("year_month", T.StringType())])
-
-
-def _version_key(row: tuple) -> tuple:
-    """Sort key of the current-row rule: newest landing first, then the
-    other columns ascending as text with nulls last."""
-    day = row[ORDER_COLUMNS.index(INGESTION_DATE)]
-    others = [row[i] for i, c in enumerate(ORDER_COLUMNS) if c not in ("order_id", INGESTION_DATE)]
-    return (tuple(-b for b in day.encode("utf-8")) + (0,),
-            tuple((v is None, v.encode("utf-8") if v is not None else b"") for v in others))
-
-
-def _advance_current_row(key, batches, state):
-    """Keyed state step: keep the current row of one order, emit it when it changes."""
-    cols = ORDER_COLUMNS + ["year_month"]
-    old = tuple(state.get) if state.exists else None
-    candidates = [old] if old is not None else []
-    for pdf in batches:
-        pdf = pdf[cols].astype(object).where(pdf[cols].notna(), None)
-        candidates.extend(tuple(r) for r in pdf.itertuples(index=False, name=None))
-    new = min(candidates, key=_version_key)
-    if new == old:
-        return
-    state.update(new)
-    status_i = ORDER_COLUMNS.index("order_status")
-    yield pd.DataFrame([list(new) + [old is not None,
-                                     old[-1] if old is not None else None,
-                                     old[status_i] if old is not None else None]],
-                       columns=CHANGE_SCHEMA.fieldNames())
-
-
-def current_row_changes(stream: DataFrame) -> DataFrame:
-    """Per micro-batch, the orders whose current row changed: new row plus old month and status.
-
-    Each order's current row lives in the state store (checkpointed, kept
-    across restarts, updated only for the orders present in a batch); a
-    later-arriving row with an older landing never replaces a newer one.
+COUNTS_SCHEMA = "year_month string, order_count bigint, canceled_orders bigint"
+SEEN_SCHEMA = "order_id string, year_month string, canceled int, v bigint"
+
+
+def _falling(text: str) -> Column:
+    """Text that sorts in the opposite order of column ``text``."""
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("~"))
+
+
+def current_rows_so_far(stream: DataFrame) -> DataFrame:
+    """Per micro-batch, the current row of every order that the batch holds, over all rows seen so far.
+
+    The current row is the smallest one by the rule of
+    :func:`bazaar.operators.dedup.current_rows`, so a streaming aggregate
+    keeps it in the state store (checkpointed, kept across restarts, updated
+    only for the orders present in a batch); a later-arriving row with an
+    older landing never replaces a newer one.
     """
-    rows = stream.withColumn("year_month", year_month(strict_timestamp("order_purchase_timestamp")))
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _advance_current_row, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    others = [c for c in ORDER_COLUMNS if c not in ("order_id", INGESTION_DATE)]
+    rank = F.struct(_falling(INGESTION_DATE).alias("age"),
+                    *[F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("text")).alias(c) for c in others],
+                    F.col(INGESTION_DATE))
+    best = stream.groupBy("order_id").agg(F.min(rank).alias("best"))
+    text = {c: F.col(f"best.{c}.text") for c in others} | {
+        "order_id": F.col("order_id"), INGESTION_DATE: F.col(f"best.{INGESTION_DATE}")}
+    return best.select(*[text[c].alias(c) for c in ORDER_COLUMNS])
 
 
-def count_deltas(changes: DataFrame) -> DataFrame:
-    """+1 for each new current row and -1 for the row it replaced, per month."""
-    new = changes.select("year_month", F.lit(1).alias("d"),
-                         F.when(F.col("order_status") == "canceled", 1).otherwise(0).alias("c"))
-    old = changes.where("had_old").select(
-        F.col("old_year_month").alias("year_month"), F.lit(-1).alias("d"),
-        F.when(F.col("old_status") == "canceled", -1).otherwise(0).alias("c"))
-    return new.unionByName(old).groupBy("year_month").agg(
-        F.sum("d").cast("bigint").alias("order_count"),
-        F.sum("c").cast("bigint").alias("canceled_orders"))
+def count_deltas(now: DataFrame, before: DataFrame) -> DataFrame:
+    """+1 for each order's row in ``now`` and -1 for its latest row in ``before``, per month."""
+    old = (before.join(now.select("order_id"), "order_id", "left_semi").groupBy("order_id")
+           .agg(F.max_by(F.struct("year_month", "canceled"), "v").alias("last")).select("last.*"))
+    signed = now.select("year_month", "canceled", F.lit(1).alias("d")).union(
+        old.select("year_month", -F.col("canceled"), F.lit(-1)))
+    return signed.groupBy("year_month").agg(F.sum("d").alias("order_count"), F.sum("canceled").alias("canceled_orders"))
 
 
 def _latest_version(spark: SparkSession, folder: str, before: int):
@@ -143,24 +115,30 @@ def stream_monthly_counts(spark: SparkSession, arriving: str, counts_dir: str,
 
     The counts table is one row per month; batch ``b`` writes version
     ``v=b`` as version ``b-1`` plus the batch's deltas, so re-running a batch
-    rewrites the same version and nothing is counted twice.
+    rewrites the same version and nothing is counted twice.  What each batch
+    counted lies beside it, under ``counted``: month and cancellation of its orders.
     """
-    schema = "year_month string, order_count bigint, canceled_orders bigint"
+    seen_dir = os.path.join(counts_dir, "counted")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         prev = _latest_version(spark, counts_dir, batch_id)
-        base = (spark.read.schema(schema).parquet(os.path.join(counts_dir, f"v={prev}"))
-                if prev is not None else spark.createDataFrame([], schema))
-        merged = base.unionByName(count_deltas(batch)).groupBy("year_month").agg(
+        base = (spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(counts_dir, f"v={prev}"))
+                if prev is not None else spark.createDataFrame([], COUNTS_SCHEMA))
+        (batch.select("order_id", year_month(strict_timestamp("order_purchase_timestamp")).alias("year_month"),
+                      F.coalesce((F.col("order_status") == "canceled").cast("int"), F.lit(0)).alias("canceled"))
+         .write.mode("overwrite").parquet(os.path.join(seen_dir, f"v={batch_id}")))
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_dir)
+        merged = base.unionByName(count_deltas(seen.where(F.col("v") == batch_id), seen.where(F.col("v") < batch_id))) \
+            .groupBy("year_month").agg(
             F.sum("order_count").alias("order_count"),
             F.sum("canceled_orders").alias("canceled_orders")).where("order_count != 0")
         merged.coalesce(1).write.mode("overwrite").parquet(
             os.path.join(counts_dir, f"v={batch_id}"))
 
-    _run(current_row_changes(order_stream(spark, arriving, files_per_batch)).writeStream
+    _run(current_rows_so_far(order_stream(spark, arriving, files_per_batch)).writeStream
          .outputMode("update").foreachBatch(batch_fn), checkpoint)
     last = _latest_version(spark, counts_dir, 1 << 62)
-    return spark.read.schema(schema).parquet(os.path.join(counts_dir, f"v={last}"))
+    return spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(counts_dir, f"v={last}"))
 
 
 # order fact ----------------------------------------------------------------------
@@ -182,20 +160,19 @@ def stream_order_fact(spark: SparkSession, arriving: str, children: dict, fact_p
                       files_per_batch: int = 1) -> DataFrame:
     """Keep the order fact current from the stream, upserting changed orders by order_id.
 
-    Each batch carries only the orders whose current row changed (from the
-    state store); their fact rows are rebuilt with the children read whole
+    Each batch carries the current rows of its own orders (from the state
+    store); their fact rows are rebuilt with the children read whole
     and merged into the month-partitioned fact, rewriting touched months only.
     """
-    def batch_fn(changes: DataFrame, batch_id: int) -> None:
+    def batch_fn(current: DataFrame, batch_id: int) -> None:
         wd = os.path.join(work_dir, str(batch_id))
-        current = changes.select(*ORDER_COLUMNS)
         delta = fact_for_orders(current, current.select("order_id"), children)
         stored = materialize(spark, delta, fact_schema, os.path.join(wd, "delta"))
         reject_duplicate_keys(stored, ["order_id"])
         merge_partitions(spark, fact_path, fact_schema, stored, ["order_id"], MONTH_COL,
                          F.date_format("order_purchase_timestamp", "yyyy-MM"))
 
-    _run(current_row_changes(order_stream(spark, arriving, files_per_batch)).writeStream
+    _run(current_rows_so_far(order_stream(spark, arriving, files_per_batch)).writeStream
          .outputMode("update").foreachBatch(batch_fn), checkpoint)
     return read_by_month(spark, fact_path, fact_schema).drop(MONTH_COL)
 

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from bazaar.operators.dedup import current_rows
 from bazaar.plans.lake import Lake
 from bazaar.sources.raw import INGESTION_DATE, read_raw
 from bazaar.streaming import orders as S
@@ -80,3 +81,27 @@ def test_monthly_counts_stream_resumes_exactly(spark, data_dir, tmp_path):
         .agg(F.count(F.lit(1)).alias("order_count"),
              F.count_if(F.col("order_status") == "canceled").alias("canceled_orders"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_current_rows_of_a_stream_follow_the_current_row_rule(spark):
+    # Made-up landings of three orders: ties, missing texts, and a day that is the beginning of another.
+    columns = S.ORDER_COLUMNS
+    def row(order, day, status, buyer):
+        return tuple({"order_id": order, INGESTION_DATE: day, "order_status": status, "customer_id": buyer}.get(c)
+                     for c in columns)
+    rows = spark.createDataFrame(
+        [row("a", "2018-01-02", "shipped", "x"), row("a", "2018-01-10", "canceled", "y"), row("a", "2018-01-1", "b", "a"),
+         row("b", "2018-01-01", None, "x"), row("b", "2018-01-01", "shipped", "x"), row("b", "2018-01-01", "a", None),
+         row("c", "2017-12-31", None, None), row("c", "2017-12-31", None, None)],
+        ", ".join(f"{c} string" for c in columns))
+    got = S.current_rows_so_far(rows)
+    want = current_rows(rows, ["order_id"], drop_version=False).select(*columns)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_replaced_rows_leave_their_month(spark):
+    schema = "order_id string, year_month string, canceled int, v bigint"
+    before = spark.createDataFrame([("a", "2018-01", 0, 0), ("a", "2018-02", 1, 1), ("b", "2018-01", 0, 0)], schema)
+    now = spark.createDataFrame([("a", "2018-03", 0, 2), ("c", None, 1, 2)], schema)
+    got = {tuple(r) for r in S.count_deltas(now, before).collect()}
+    assert got == {("2018-03", 1, 0), ("2018-02", -1, -1), (None, 1, 1)}
