@@ -17,6 +17,7 @@ repeats rows:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -143,16 +144,13 @@ def stream_monthly_counts(spark: SparkSession, arriving: str, counts_dir: str,
 
 # order fact ----------------------------------------------------------------------
 
-def fact_for_orders(current: DataFrame, order_ids: DataFrame, children: dict) -> DataFrame:
-    """fct_orders rows of the given orders, from their current rows and all children."""
-    rows = current.join(order_ids, "order_id", "left_semi")
-    stg_orders = staging.stage_orders(rows)
-    items = children["stg_order_items"].join(order_ids, "order_id", "left_semi")
-    pays = children["stg_order_payments"].join(order_ids, "order_id", "left_semi")
-    revs = children["stg_order_reviews"].join(order_ids, "order_id", "left_semi")
-    return facts.build_order_fact(stg_orders, intermediate.summarise_items(items),
-                                  intermediate.summarise_payments(pays),
-                                  intermediate.newest_reviews(revs), children["stg_customers"])
+def summarised_children(spark: SparkSession, children: dict, folder: str) -> dict:
+    """What the order fact takes from the child tables, per order or buyer, computed once and stored."""
+    tables = {"items_agg": intermediate.summarise_items(children["stg_order_items"]),
+              "payments_agg": intermediate.summarise_payments(children["stg_order_payments"]),
+              "reviews": intermediate.newest_reviews(children["stg_order_reviews"]),
+              "stg_customers": children["stg_customers"].select("customer_id", "customer_unique_id", "customer_state")}
+    return {name: materialize(spark, df, df.schema, os.path.join(folder, name)) for name, df in tables.items()}
 
 
 def stream_order_fact(spark: SparkSession, arriving: str, children: dict, fact_path: str,
@@ -161,12 +159,15 @@ def stream_order_fact(spark: SparkSession, arriving: str, children: dict, fact_p
     """Keep the order fact current from the stream, upserting changed orders by order_id.
 
     Each batch carries the current rows of its own orders (from the state
-    store); their fact rows are rebuilt with the children read whole
-    and merged into the month-partitioned fact, rewriting touched months only.
+    store); their fact rows are rebuilt with the children, which are read whole
+    and summarised once per start, and merged into the month-partitioned fact,
+    rewriting touched months only.
     """
+    parts = summarised_children(spark, children, os.path.join(work_dir, f"children-{uuid.uuid4().hex[:8]}"))
+
     def batch_fn(current: DataFrame, batch_id: int) -> None:
         wd = os.path.join(work_dir, str(batch_id))
-        delta = fact_for_orders(current, current.select("order_id"), children)
+        delta = facts.build_order_fact(staging.stage_orders(current), **parts)
         stored = materialize(spark, delta, fact_schema, os.path.join(wd, "delta"))
         reject_duplicate_keys(stored, ["order_id"])
         merge_partitions(spark, fact_path, fact_schema, stored, ["order_id"], MONTH_COL,

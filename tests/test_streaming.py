@@ -105,3 +105,23 @@ def test_replaced_rows_leave_their_month(spark):
     now = spark.createDataFrame([("a", "2018-03", 0, 2), ("c", None, 1, 2)], schema)
     got = {tuple(r) for r in S.count_deltas(now, before).collect()}
     assert got == {("2018-03", 1, 0), ("2018-02", -1, -1), (None, 1, 1)}
+
+
+def test_order_fact_stream_reads_child_tables_once(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.001")
+    lake, arriving = Lake(spark, src), str(tmp_path / "arriving")
+    read_raw(spark, src, "raw_orders").repartition(2).write.parquet(arriving)
+    items, seen = lake.stg_order_items, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    children = {"stg_order_items": items.mapInArrow(counted, items.schema),
+                "stg_order_payments": lake.stg_order_payments,
+                "stg_order_reviews": lake.stg_order_reviews,
+                "stg_customers": lake.stg_customers}
+    S.stream_order_fact(spark, arriving, children, str(tmp_path / "fact"), lake.fct_orders.schema,
+                        str(tmp_path / "ckpt"), str(tmp_path / "work"))
+    assert seen.value == items.count()
