@@ -239,8 +239,8 @@ def _candidates(docs: DataFrame, classes: DataFrame, words: int, similarity: int
     if again.isEmpty():
         return found
     # Similar sets share a cluster, so all partners of a member are members too.
-    divided = _sharing(docs.join(again.select("doc_id").hint("merge"), "doc_id", "left_semi"), words, similarity,
-                       parts * LONGER, largest)
+    texts = common.likely_among(docs, again).join(again.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    divided = _sharing(texts, words, similarity, parts * LONGER, largest)
     return found.join(large, "cluster", "left_anti").select("doc_id", "n", "cluster").union(members(divided, again))
 
 
@@ -271,7 +271,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, similarity: int = 80, parts
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("doc_id", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     # The list of candidates grows with the corpus, so it is merged with the texts, never broadcast.
-    links = (dealt.hint("merge").join(docs, "doc_id")
+    links = (dealt.hint("merge").join(common.likely_among(docs, members.join(sizes.where("sets > 1"), "cluster")), "doc_id")
              .groupBy("cluster", "i", "j").applyInArrow(_verify(words, similarity), "a long, b long"))
     joined = common.components(links)
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from bazaar.llm import common
 from bazaar.llm.common import components
 from bazaar.llm.embedding_dedup import link_vectors
 from bazaar.llm.jaccard_join import BLOCK_SHINGLES, jaccard_classes
@@ -211,3 +212,12 @@ def test_top_products_equal_brute_force(spark):
     got = top_products(df, df.where("vec_id % 10 = 0"), k=7).collect()
     assert sorted(map(tuple, got)) == sorted(want)
     assert top_products(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_likely_among_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000).withColumnRenamed("id", "doc_id")
+    wanted = rows.where("doc_id % 10 = 0")
+    kept = common.likely_among(rows, wanted)
+    assert wanted.join(kept, "doc_id", "left_anti").isEmpty()
+    assert kept.count() < 20_000
+    assert common.likely_among(rows, wanted.limit(0)).isEmpty()
