@@ -2,7 +2,7 @@
 
 A tokenizer file (JSON of the ``tokenizers`` library: BPE with a word-end
 suffix over byte-level characters) fixes the result.  The corpus fixes only
-the speed: the most frequent words of a bounded sample are merged once and
+the speed: the most frequent words of all its texts are merged once and
 compiled, with their ids, into a minimal acyclic transducer.  States with equal
 continuations are shared, and numbers on the arcs add up to a word's place in
 the table of id sequences.  The transducer is one file of integers, handed out
@@ -34,7 +34,7 @@ from bazaar.llm import common
 from bazaar.session import run_folder
 from bazaar.sources.files import write_bytes
 
-SAMPLE_TEXTS = 20_000         # texts whose words may enter the lexicon
+COUNTED_CHUNKS = 50_000       # distinct pieces of text that a task counts before it hands them on
 LEXICON_WORDS = 200_000       # words compiled into the transducer
 MEMO_CHUNKS = 100_000         # looked-up pieces of text in each half of a worker's memo
 LONG_WORD = 500               # bytes from which merges are picked from a heap
@@ -286,24 +286,30 @@ def _slices(column: pa.Array) -> Iterator[list[str]]:
 def build_lexicon(texts: DataFrame, spec: str) -> str:
     """Compile frequent words of the ``text`` column; returns the name under which workers find the file.
 
-    Words are counted in a sample of about ``SAMPLE_TEXTS`` rows, chosen by
-    hash; the sample changes the speed of encoding, never its result.
+    Words are counted over all rows; the lexicon changes the speed of
+    encoding, never its result.
     """
     spark = texts.sparkSession
-    share = SAMPLE_TEXTS / max(texts.count(), 1)
-    sample = texts if share >= 1 else texts.where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec)
+
+        def words(chunks: Counter) -> pa.RecordBatch:
+            seen = Counter()
+            for chunk, n in chunks.items():
+                for word in tokenizer.words(chunk):
+                    seen[word] += n
+            return pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+        chunks = Counter()
         for batch in batches:
             for part in _slices(batch.column(0)):
-                chunks = Counter(c for x in part for c in tokenizer.chunks(x))
-                seen = Counter()
-                for chunk, n in chunks.items():
-                    for word in tokenizer.words(chunk):
-                        seen[word] += n
-                yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
+                for text in part:
+                    chunks.update(tokenizer.chunks(text))
+                if len(chunks) > COUNTED_CHUNKS:
+                    yield words(chunks)
+                    chunks.clear()
+        yield words(chunks)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(spec)
@@ -312,7 +318,7 @@ def build_lexicon(texts: DataFrame, spec: str) -> str:
             yield pa.RecordBatch.from_pydict({"word": [w.encode() for w in words],
                                               "ids": [tokenizer.merge(w) for w in words]})
 
-    frequent = (sample.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = (texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
                 .where("n > 1").orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).select("word"))
     rows = frequent.repartition(common.default_partitions(spark)).mapInArrow(
         merge, "word binary, ids array<long>").collect()
@@ -331,7 +337,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
-    name = build_lexicon(docs.select("doc_id", "text"), spec)
+    name = build_lexicon(docs.select("text"), spec)
     schema = docs.select("*", F.lit(b"").alias("ids")).schema
     at = docs.columns.index("text")
 

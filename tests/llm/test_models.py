@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -187,3 +188,13 @@ def test_pipeline_decodes_what_it_encodes(spark):
         ids = real.encode(texts[r.doc_id], add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
         assert r.decoded_sha256 == hashlib.sha256(real.decode(ids, skip_special_tokens=False).encode()).hexdigest()
+
+
+def test_lexicon_counts_the_words_of_all_texts(spark):
+    # Made-up texts: each holds a word of its own twice.
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    texts = spark.range(21_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", word, word).alias("text"))
+    with open(bpe.default_tokenizer(), encoding="utf-8") as f:
+        name = bpe.build_lexicon(texts, f.read())
+    words = [r.text.split()[0].encode() for r in texts.collect()]
+    assert (bpe.Lexicon.mapped(SparkFiles.get(name)).places(words) >= 0).all()
