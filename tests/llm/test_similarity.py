@@ -1,9 +1,11 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bazaar.llm import common
+from bazaar.llm import common, repeated_passages
 from bazaar.llm.common import components
 from bazaar.llm.embedding_dedup import link_vectors
 from bazaar.llm.jaccard_join import BLOCK_SHINGLES, jaccard_classes
@@ -147,6 +149,31 @@ def test_repeated_passages_equal_brute_force(spark):
     assert drop_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_whole_copies_reach_no_shard(spark, monkeypatch):
+    text = " ".join(str(i * i) for i in range(400))
+    rows = [(i, text) for i in range(1, 40)] + [(50, "new " + text)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(table):
+        seen.add(len(set(table.column("doc").to_pylist())))
+        return shard(table)
+
+    shard = repeated_passages._shard
+    monkeypatch.setattr(repeated_passages, "_shard", counted)
+    monkeypatch.setattr(repeated_passages, "SHARD_REGIONS", 1 << 40)
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in drop_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (0, 0), **{i: (len(text), 1) for i in range(2, 40)}, 50: (len(text), 1)}
+    assert 2 <= seen.value < 20                         # few copies pass the bitmap of first texts
+
+
+def test_storing_a_step_frees_its_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {str(p) for d in manager.localDirs() for p in Path(d.getPath()).rglob("shuffle_*.data")}
+    before = files()
+    rows = common.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert files() <= before and rows.count() == 7
+
+
 def test_several_arrays_find_what_one_finds(monkeypatch):
     rng = random.Random(5)
     pieces = ["".join(rng.choices("ab", k=60)) for _ in range(6)]
