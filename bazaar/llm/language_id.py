@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from bazaar.llm import common
 
 UNDETERMINED = "und"
-SAMPLE_TEXTS = 2_000          # training texts per language, the bound on what the model is fitted to
 LANGUAGE_GRAMS = 12_000       # most frequent n-grams kept per language
 TABLE_BITS = 18
 
@@ -85,10 +84,9 @@ class LanguageModel:
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Fit the filters to ``docs`` (doc_id, text, lang); null texts and languages are left out.
+    """Fit the filters to all texts of ``docs`` (text, lang); null texts and languages are left out.
 
-    Of each language the ``SAMPLE_TEXTS`` texts with the smallest id hashes
-    count.  At most 64 languages fit the table's words.
+    At most 64 languages fit the table's words.
     """
     known = docs.where("text is not null and lang is not null")
     sizes = [(r.lang, r.n) for r in known.groupBy("lang").agg(F.count("*").alias("n"))
@@ -97,9 +95,6 @@ def train(docs: DataFrame) -> LanguageModel:
         return LanguageModel([UNDETERMINED], np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1))
     if len(sizes) > 64:
         raise ValueError("more than 64 languages")
-    scale = 1 << 30
-    share = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, int(min(1.0, SAMPLE_TEXTS / n) * scale))])
-    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(scale)) <= share[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +107,7 @@ def train(docs: DataFrame) -> LanguageModel:
                         "lang": [lang] * len(first), "gram": grams[first].astype(np.int64),
                         "n": np.diff(np.append(first, len(grams)))})
 
-    counts = (sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
+    counts = (known.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
               .where(f"gram <> {0x20202020}").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .selectExpr("*", "row_number() over (partition by lang order by n desc, gram) as place")
               .where(f"place <= {LANGUAGE_GRAMS}").select("lang", "gram").toPandas())

@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import os
 import random
 import time
@@ -54,6 +55,13 @@ def test_lexicon_returns_its_entries_and_nothing_else():
     assert len(lexicon.final) < sum(map(len, words)) / 2            # suffixes are shared
 
 
+def test_every_text_teaches_its_language(spark):
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnop", repeat=3), 4000)]
+    tables = [language_id.train(spark.createDataFrame([(i + shift, w, "aa") for i, w in enumerate(words)],
+                                                      "doc_id long, text string, lang string")).table for shift in (0, 9000)]
+    assert np.array_equal(*tables)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "ber"]}
