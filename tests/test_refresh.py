@@ -116,6 +116,24 @@ def test_a_stopped_range_goes_on(spark, data_dir, tmp_path, monkeypatch):
     assert same(read_mart(wh), mart.monthly_report(want))
 
 
+def test_a_range_rewrites_stored_tables_once(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "odd")
+    days = ("2018-06-01", "2018-06-02")
+    ranged, daily = (Warehouse(spark, str(tmp_path / name), src) for name in ("ranged", "daily"))
+    for wh in (ranged, daily):
+        build_initial(wh, days[0])
+    for day in days[:-1]:
+        run_day(ranged, day, block_on_failure=False, only_lasting=True)
+        run_day(daily, day, block_on_failure=False)
+    for wh, name in ((ranged.staged, "stg_orders"), (ranged.curated, "fct_orders"), (ranged.curated, "scd_customers")):
+        assert not os.path.exists(os.path.join(wh.path(name), "_replaced")), name
+    assert same(ranged.read("scd_customers"), daily.read("scd_customers"))
+    refresh_range(ranged, days[0], days[-1], block_on_failure=False)
+    run_day(daily, days[-1], block_on_failure=False)
+    for name in (*refresh.GROWING, *daily.curated.names()):
+        assert same(ranged.read(name), daily.read(name)), name
+
+
 def test_incremental_fact_jobs_equal_direct_upsert(spark, data_dir):
     from bazaar.plans import incremental
     src = os.path.join(data_dir, "odd")
