@@ -117,6 +117,12 @@ def _settled_links(single: DataFrame, texts: DataFrame) -> DataFrame:
     return replaced.union(shorter.join(whole, "b", "left_semi").select("a", "b")).distinct()
 
 
+def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line_key`` and ``line`` of the wanted lines; few of the other lines are shuffled."""
+    lines = common.likely_among(_lines(docs).select("line_key", "line"), wanted, "line_key")
+    return lines.join(wanted, "line_key").groupBy("line_key").agg(F.min("line").alias("line"))
+
+
 def line_classes(docs: DataFrame) -> DataFrame:
     """``line_key`` and the first occurrence ``doc_id``, ``pos`` of the class of every repeated line."""
     keys = _segment_keys()
@@ -130,8 +136,7 @@ def line_classes(docs: DataFrame) -> DataFrame:
         struct(k2 as k, false as own, (size - 1) div 2 as s, size - 1 as e),
         struct(k3 as k, false as own, 0L as s, (size - 1) div 2 as e))""")).alias("v"))
         .selectExpr("line_key", "v.own", "cast(v.s as int) s", "cast(v.e as int) e", "v.k"), "line_candidates")
-    texts = common.stored(_lines(docs).join(met.select("line_key").distinct(), "line_key").select("line_key", "line")
-                          .groupBy("line_key").agg(F.min("line").alias("line")), "line_texts")
+    texts = common.stored(_line_texts(docs, met.select("line_key").distinct()), "line_texts")
 
     pairs, links = _pairs(met), []
     hot = met.where(f"lines > {HOT_LINES}")

@@ -241,6 +241,34 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(df.limit(0), df.limit(0)).count() == 0
 
 
+def shuffled_rows(plan) -> int:
+    """Rows that the exchanges of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written = plan.metrics().get("shuffleRecordsWritten")
+    below = plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+
+def test_only_candidate_lines_are_shuffled_with_their_text(spark, monkeypatch):
+    texts, store = [], common.stored
+    monkeypatch.setattr(common, "stored", lambda df, name: (name == "line_texts" and texts.append(df)) or store(df, name))
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefghij ", k=40)) for _ in range(5_000)]
+    docs = spark.createDataFrame(list(enumerate([*lines, *(line + "x" for line in lines[:20])])), DOCS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert drop_repeated_lines(docs).where("n_lines_removed = 1").count() == 20
+        assert texts[0].count() == 40
+        texts[0].collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 0 < shuffled_rows(texts[0]._jdf.queryExecution().executedPlan()) < 2_000
+
+
 def test_likely_among_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(-50_000, 50_000).withColumnRenamed("id", "doc_id")
     wanted = rows.where("doc_id % 10 = 0")
