@@ -34,9 +34,10 @@ from bazaar.llm import common
 from bazaar.session import run_folder
 from bazaar.sources.files import write_bytes
 
-COUNTED_CHUNKS = 50_000       # distinct pieces of text that a task counts before it hands them on
+COUNTED_CHUNKS = 100_000      # distinct pieces of text that a task counts before it hands them on
 LEXICON_WORDS = 200_000       # words compiled into the transducer
-MEMO_CHUNKS = 100_000         # looked-up pieces of text in each half of a worker's memo
+MEMO_CHUNKS = 50_000          # looked-up pieces of text in each half of a worker's memo
+PART_BYTES = 256 << 10        # text cut into Python strings at once, which take many times its size
 LONG_WORD = 500               # bytes from which merges are picked from a heap
 
 
@@ -279,7 +280,7 @@ def _released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _slices(column: pa.Array) -> Iterator[list[str]]:
-    for first, last, _, _ in common.string_slices(column):
+    for first, last, _, _ in common.string_slices(column, PART_BYTES):
         yield [x or "" for x in column.slice(first, last - first).to_pylist()]
 
 

@@ -3,8 +3,10 @@ import itertools
 import os
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkFiles
 from pyspark.sql import functions as F
@@ -55,6 +57,19 @@ def test_lexicon_returns_its_entries_and_nothing_else():
     assert len(lexicon.final) < sum(map(len, words)) / 2            # suffixes are shared
 
 
+def test_encoding_cuts_few_texts_into_words_at_once():
+    with open(bpe.default_tokenizer(), encoding="utf-8") as f:
+        encoder = bpe.Encoder(bpe.Tokenizer(f.read()), bpe.Lexicon.compile([]))
+    rng = random.Random(5)
+    column = pa.array([" ".join(rng.choices(["river", "stone", "cloud"], k=1000)) for _ in range(400)])
+    tracemalloc.start()
+    n_ids = sum(len(ids) for part in bpe._slices(column) for ids in encoder.encode(part)) // 4
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_ids >= 400_000
+    assert peak < 8 << 20
+
+
 def test_every_text_teaches_its_language(spark):
     words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnop", repeat=3), 4000)]
     tables = [language_id.train(spark.createDataFrame([(i + shift, w, "aa") for i, w in enumerate(words)],
