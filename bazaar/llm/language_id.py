@@ -24,6 +24,7 @@ from bazaar.llm import common
 UNDETERMINED = "und"
 LANGUAGE_GRAMS = 12_000       # most frequent n-grams kept per language
 TABLE_BITS = 18
+SLICE_BYTES = 2 << 20         # text whose n-grams are looked up at once
 
 _CLEAN = common.LOWER.copy()
 _CLEAN[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -55,7 +56,7 @@ class LanguageModel:
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         names, scores = [], []
-        for _, _, raw, offsets in common.string_slices(_padded(column)):
+        for _, _, raw, offsets in common.string_slices(_padded(column), SLICE_BYTES):
             grams = _grams(raw)
             one, two = _slots(grams)
             holders = self.table[one] & self.table[two]
@@ -100,7 +101,7 @@ def train(docs: DataFrame) -> LanguageModel:
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for lang in sorted(set(langs)):
-                for _, _, raw, _ in common.string_slices(_padded(batch.column(0).filter(pa.array(langs == lang)))):
+                for _, _, raw, _ in common.string_slices(_padded(batch.column(0).filter(pa.array(langs == lang))), SLICE_BYTES):
                     grams = np.sort(_grams(raw))
                     first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
                     yield pa.RecordBatch.from_pydict({
